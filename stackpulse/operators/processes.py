@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackpulse.functions import checks as C
-from stackpulse.plans.fleet import Fleet
+from stackpulse.plans.fleet import FLEET_SQL, Fleet
 from stackpulse.plans.ordered import by_day, ordered_scan
 
 RUN_KEYS = ["run_id", "host_id", "run_ts"]
@@ -188,3 +188,106 @@ def zookeeper_quorum(fleet: Fleet) -> DataFrame:
         "up",
         (2 * F.col("up") > F.col("ensemble")).alias("quorum"),
     )
+
+
+# Reference SQL (DuckDB) for the operators above, built on the fleet model's CTEs.
+_EXPECTED_SQL = """
+expected(component, process) AS (VALUES ('hadoop', 'NameNode'), ('hadoop', 'DataNode'),
+  ('hadoop', 'SecondaryNameNode'), ('zookeeper', 'QuorumPeerMain'), ('kafka', 'Kafka'))"""
+
+_LATEST_SQL = """
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY host_id ORDER BY run_ts DESC, run_id DESC) AS rn
+                 FROM runs WHERE host_id IS NOT NULL) WHERE rn = 1
+)"""
+
+PROCESS_INVENTORY_SQL = FLEET_SQL + """
+SELECT run_id, host_id, run_ts, line_no, pid, process FROM procs
+"""
+
+MISSING_PROCESSES_SQL = FLEET_SQL + "," + _EXPECTED_SQL + """
+SELECT r.run_id, r.host_id, r.run_ts, e.component, e.process
+FROM runs r, expected e
+WHERE NOT EXISTS (SELECT 1 FROM procs p WHERE p.run_id = r.run_id AND p.process = e.process)
+"""
+
+FALSE_DAEMON_PASS_SQL = FLEET_SQL + """,
+live AS (
+  SELECT run_id, host_id, run_ts, 'NameNode' AS daemon FROM runs WHERE hadoop_found AND jps_namenode
+  UNION ALL SELECT run_id, host_id, run_ts, 'Kafka' FROM runs WHERE kafka_found AND jps_kafka
+  UNION ALL SELECT run_id, host_id, run_ts, 'QuorumPeerMain' FROM runs WHERE kafka_found AND jps_zookeeper
+)
+SELECT * FROM live l
+WHERE NOT EXISTS (SELECT 1 FROM procs p WHERE p.run_id = l.run_id AND p.process = l.daemon)
+"""
+
+UNEXPECTED_JVMS_SQL = FLEET_SQL + """
+SELECT cluster_id, process, count(DISTINCT host_id) AS hosts, count(DISTINCT run_id) AS runs,
+       count(*) AS lines
+FROM procs
+WHERE process IS NOT NULL AND cluster_id IS NOT NULL
+  AND process NOT IN ('Jps', 'NameNode', 'DataNode', 'SecondaryNameNode', 'QuorumPeerMain', 'Kafka')
+GROUP BY 1, 2
+"""
+
+DAEMON_RESTARTS_SQL = FLEET_SQL + """,
+seen AS (
+  SELECT host_id, process, run_id, run_ts, min(pid) AS pid FROM procs
+  WHERE process IN ('NameNode', 'DataNode', 'SecondaryNameNode', 'QuorumPeerMain', 'Kafka')
+    AND pid IS NOT NULL AND host_id IS NOT NULL
+  GROUP BY 1, 2, 3, 4
+),
+seq AS (
+  SELECT *, lag(pid) OVER (PARTITION BY host_id, process ORDER BY run_ts, run_id) AS old_pid FROM seen
+)
+SELECT host_id, process, run_id, run_ts, old_pid, pid AS new_pid FROM seq
+WHERE old_pid IS NOT NULL AND old_pid <> pid
+"""
+
+DAEMON_PLACEMENT_SQL = FLEET_SQL + "," + _EXPECTED_SQL + "," + _LATEST_SQL + """
+SELECT c.cluster_id, e.process,
+       (SELECT count(DISTINCT l.host_id) FROM latest l JOIN procs p ON p.run_id = l.run_id
+        WHERE l.cluster_id = c.cluster_id AND p.process = e.process) AS hosts
+FROM (SELECT DISTINCT cluster_id FROM latest WHERE cluster_id IS NOT NULL) c, expected e
+"""
+
+ROLE_MISMATCH_SQL = FLEET_SQL + "," + _LATEST_SQL + """,
+rules(role, process, kind) AS (VALUES
+  ('master', 'NameNode', 'required'), ('worker', 'DataNode', 'required'),
+  ('broker', 'Kafka', 'required'), ('single', 'NameNode', 'required'),
+  ('single', 'DataNode', 'required'), ('single', 'SecondaryNameNode', 'required'),
+  ('single', 'QuorumPeerMain', 'required'), ('single', 'Kafka', 'required'),
+  ('master', 'SecondaryNameNode', 'allowed'), ('master', 'QuorumPeerMain', 'allowed'),
+  ('broker', 'QuorumPeerMain', 'allowed')),
+lr AS (SELECT l.host_id, h.role, l.run_id FROM latest l JOIN hosts h ON l.host_id = h.host_id),
+present AS (
+  SELECT DISTINCT run_id, process FROM procs
+  WHERE process IN ('NameNode', 'DataNode', 'SecondaryNameNode', 'QuorumPeerMain', 'Kafka')
+)
+SELECT lr.host_id, lr.role, lr.run_id, ru.process, 'missing' AS kind
+FROM lr JOIN rules ru ON ru.role = lr.role AND ru.kind = 'required'
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.run_id = lr.run_id AND p.process = ru.process)
+UNION ALL
+SELECT lr.host_id, lr.role, lr.run_id, p.process, 'unexpected'
+FROM lr JOIN present p ON p.run_id = lr.run_id
+WHERE NOT EXISTS (SELECT 1 FROM rules ru WHERE ru.role = lr.role AND ru.process = p.process)
+"""
+
+ZOOKEEPER_QUORUM_SQL = FLEET_SQL + """,
+members AS (
+  SELECT DISTINCT h.host_id, h.cluster_id FROM procs p JOIN hosts h ON p.host_id = h.host_id
+  WHERE p.process = 'QuorumPeerMain'
+),
+ensemble AS (SELECT cluster_id, count(*) AS ensemble FROM members GROUP BY 1),
+zk_runs AS (SELECT DISTINCT run_id FROM procs WHERE process = 'QuorumPeerMain'),
+hourly AS (
+  SELECT m.cluster_id, r.host_id, date_trunc('hour', r.run_ts) AS hour_start,
+         arg_max(z.run_id IS NOT NULL, (r.run_ts, r.run_id)) AS up
+  FROM runs r JOIN members m ON r.host_id = m.host_id LEFT JOIN zk_runs z ON z.run_id = r.run_id
+  GROUP BY 1, 2, 3
+)
+SELECT h.cluster_id, h.hour_start, max(e.ensemble)::INTEGER AS ensemble, count(*)::INTEGER AS seen,
+       count(*) FILTER (WHERE up)::INTEGER AS up, 2 * count(*) FILTER (WHERE up) > max(e.ensemble) AS quorum
+FROM hourly h JOIN ensemble e ON h.cluster_id = e.cluster_id
+GROUP BY 1, 2
+"""

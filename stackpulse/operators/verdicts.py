@@ -6,11 +6,11 @@ add no shuffle beyond the fold that builds ``Fleet.runs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackpulse.functions import checks as C
-from stackpulse.plans.fleet import Fleet, verdicts
+from stackpulse.plans.fleet import FLEET_SQL, Fleet, verdicts
 
 RUN_KEYS = ["run_id", "host_id", "run_ts"]
 
@@ -103,11 +103,9 @@ def failure_cooccurrence(fleet: Fleet) -> DataFrame:
         F.array(*[F.when(e & ~ok, F.lit(item)) for _, item, e, ok, _ in items]),
         lambda x: x.isNotNull(),
     )
-    sets = (
-        fleet.runs.groupBy(failed.alias("failed"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("total", F.sum("n").over(Window.partitionBy()))
-    )
+    sets = fleet.runs.groupBy(failed.alias("failed")).agg(F.count("*").alias("n"))
+    # The run total, a single number computed once.
+    total = F.lit(sets.agg(F.sum("n")).first()[0]).cast("bigint").alias("total")
     singles = (
         sets.select(F.explode("failed").alias("item"), "n")
         .groupBy("item")
@@ -118,7 +116,8 @@ def failure_cooccurrence(fleet: Fleet) -> DataFrame:
         .select("item_a", F.explode("failed").alias("item_b"), "n")
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
-        .agg(F.sum("n").alias("both"), F.max("total").alias("total"))
+        .agg(F.sum("n").alias("both"))
+        .select("item_a", "item_b", "both", total)
     )
     a = singles.select(F.col("item").alias("item_a"), F.col("fails").alias("fails_a"))
     b = singles.select(F.col("item").alias("item_b"), F.col("fails").alias("fails_b"))
@@ -146,3 +145,70 @@ def verdict_daily_rates(fleet: Fleet) -> DataFrame:
         )
         .withColumn("fail_rate", F.col("failed") / F.col("emitted"))
     )
+
+
+# Reference SQL (DuckDB) for the operators above, built on the fleet model's CTEs.
+TOOL_PRESENCE_SQL = FLEET_SQL + """
+SELECT run_id, host_id, run_ts, 'java' AS tool, java_ok AS installed FROM runs
+UNION ALL SELECT run_id, host_id, run_ts, 'hadoop', hadoop_found FROM runs
+UNION ALL SELECT run_id, host_id, run_ts, 'sqoop', sqoop_found FROM runs
+UNION ALL SELECT run_id, host_id, run_ts, 'flume', flume_found FROM runs
+UNION ALL SELECT run_id, host_id, run_ts, 'kafka', kafka_found FROM runs
+"""
+
+TOOL_VERSIONS_SQL = FLEET_SQL + """,
+banner AS (
+  SELECT run_id, split_part(probe, '_', 1) AS tool, coalesce(exit_code = 0, false) AS probe_ok,
+         CASE WHEN probe = 'sqoop_version' THEN list_filter(ls, lambda x: contains(x, 'Sqoop'))[1]
+              ELSE ls[1] END AS version_line
+  FROM (SELECT *, list_transform(string_split(coalesce(output, ''), chr(10)),
+                    lambda x: CASE WHEN suffix(x, chr(13)) THEN left(x, length(x) - 1) ELSE x END) AS ls
+        FROM clean
+        WHERE probe IN ('java_version', 'hadoop_version', 'sqoop_version', 'flume_version'))
+)
+SELECT r.run_id, r.host_id, r.run_ts, b.tool, b.version_line
+FROM banner b JOIN runs r ON b.run_id = r.run_id
+WHERE coalesce(b.version_line, '') <> ''
+  AND CASE b.tool WHEN 'java' THEN b.probe_ok WHEN 'hadoop' THEN r.hadoop_found
+                  WHEN 'sqoop' THEN r.sqoop_found ELSE r.flume_found END
+"""
+
+DAEMON_LIVENESS_SQL = FLEET_SQL + """
+SELECT run_id, host_id, run_ts, 'NameNode' AS daemon, jps_namenode AS running FROM runs WHERE hadoop_found
+UNION ALL SELECT run_id, host_id, run_ts, 'Kafka', jps_kafka FROM runs WHERE kafka_found
+UNION ALL SELECT run_id, host_id, run_ts, 'QuorumPeerMain', jps_zookeeper FROM runs WHERE kafka_found
+"""
+
+SERVICE_STATUS_SQL = FLEET_SQL + """
+SELECT run_id, host_id, run_ts, service, status FROM facts
+"""
+
+HEALTH_REPORT_SQL = FLEET_SQL + """
+SELECT run_id, host_id, run_ts, seq, item, ok, hint FROM report
+"""
+
+VERDICT_SEQUENCES_SQL = FLEET_SQL + """
+SELECT sequence, count(*) AS runs FROM (
+  SELECT run_id, string_agg(seq::VARCHAR || CASE WHEN ok THEN '+' ELSE '-' END, ',' ORDER BY seq) AS sequence
+  FROM report GROUP BY run_id
+) GROUP BY sequence
+"""
+
+FAILURE_COOCCURRENCE_SQL = FLEET_SQL + """,
+failed AS (SELECT run_id, item FROM report WHERE NOT ok),
+fails AS (SELECT item, count(*) AS n FROM failed GROUP BY item),
+total AS (SELECT count(*) AS total FROM runs)
+SELECT a.item AS item_a, b.item AS item_b, count(*) AS both,
+       max(fa.n) AS fails_a, max(fb.n) AS fails_b,
+       count(*) * max(t.total) / (max(fa.n) * max(fb.n)) AS lift
+FROM failed a JOIN failed b ON a.run_id = b.run_id AND a.item < b.item
+JOIN fails fa ON fa.item = a.item JOIN fails fb ON fb.item = b.item, total t
+GROUP BY a.item, b.item
+"""
+
+VERDICT_DAILY_RATES_SQL = FLEET_SQL + """
+SELECT CAST(run_ts AS DATE) AS day, item, count(*) AS emitted,
+       count(*) FILTER (WHERE NOT ok) AS failed,
+       count(*) FILTER (WHERE NOT ok) / count(*) AS fail_rate
+FROM report GROUP BY 1, 2
+"""

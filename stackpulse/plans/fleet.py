@@ -443,3 +443,129 @@ class Fleet:
             .where(installed & (F.col("version_line") != ""))
             .select("run_id", "host_id", "cluster_id", "run_ts", "tool", "version_line")
         )
+
+
+# Reference SQL (DuckDB dialect) for the fleet model, over views named after the
+# raw tables. It states the same rules without any of the plan choices above and
+# is the common prefix of the operators' reference queries: CTEs ``clean``
+# (clean probes), ``runs`` (resolved runs with facts and statuses) and
+# ``report`` (verdict rows).
+FLEET_SQL = r"""
+WITH named AS (
+  SELECT run_id, lower(regexp_replace(probe, '^\s+|\s+$', '', 'g')) AS probe, host_id,
+         exit_code, output, error_text, started_ts, elapsed_ms, received_ts
+  FROM probe_results
+),
+clean AS (
+  SELECT DISTINCT * FROM named
+  WHERE probe IN ('java_version', 'hadoop_path', 'hadoop_version', 'jps', 'hdfs_ls',
+                  'sqoop_path', 'sqoop_version', 'flume_path', 'flume_version',
+                  'kafka_path', 'kafka_topics')
+),
+fold AS (
+  SELECT run_id,
+         max(host_id) AS probe_host_id,
+         min(started_ts) AS probe_run_ts,
+         min(received_ts) AS probe_received_ts,
+         bool_or(probe = 'java_version' AND exit_code = 0) AS java_ok,
+         bool_or(probe = 'hadoop_path' AND exit_code = 0) AS hadoop_found,
+         bool_or(probe = 'hdfs_ls' AND exit_code = 0) AS hdfs_listed,
+         bool_or(probe = 'sqoop_path' AND exit_code = 0) AS sqoop_found,
+         bool_or(probe = 'flume_path' AND exit_code = 0) AS flume_found,
+         bool_or(probe = 'kafka_path' AND exit_code = 0) AS kafka_found,
+         bool_or(probe = 'kafka_topics' AND exit_code = 0) AS topics_listed,
+         bool_or(probe = 'jps' AND contains(coalesce(output, ''), 'NameNode')) AS jps_namenode,
+         bool_or(probe = 'jps' AND contains(coalesce(output, ''), 'Kafka')) AS jps_kafka,
+         bool_or(probe = 'jps' AND contains(coalesce(output, ''), 'QuorumPeerMain')) AS jps_zookeeper
+  FROM clean GROUP BY run_id
+),
+headers AS (SELECT DISTINCT * FROM check_runs),
+host_keys AS (
+  SELECT host_id, registered_ts, retired_ts,
+         CASE WHEN suffix(k, '.') THEN left(k, length(k) - 1) ELSE k END AS hk
+  FROM (SELECT *, lower(regexp_replace(hostname, '^\s+|\s+$', '', 'g')) AS k FROM hosts)
+),
+header_keys AS (
+  SELECT run_id, run_ts,
+         CASE WHEN suffix(k, '.') THEN left(k, length(k) - 1) ELSE k END AS hk
+  FROM (SELECT *, lower(regexp_replace(reported_hostname, '^\s+|\s+$', '', 'g')) AS k
+        FROM headers WHERE host_id IS NULL)
+),
+resolved AS (
+  SELECT u.run_id, CASE WHEN count(*) = 1 THEN max(k.host_id) END AS rid
+  FROM header_keys u JOIN host_keys k
+    ON u.hk = k.hk AND k.registered_ts <= u.run_ts
+   AND (k.retired_ts IS NULL OR u.run_ts < k.retired_ts)
+  GROUP BY u.run_id
+),
+joined AS (
+  SELECT coalesce(h.run_id, f.run_id) AS run_id,
+         CASE WHEN h.run_id IS NOT NULL THEN coalesce(h.host_id, r.rid) ELSE f.probe_host_id END AS host_id,
+         CASE WHEN h.run_id IS NOT NULL THEN h.run_ts ELSE f.probe_run_ts END AS run_ts,
+         CASE WHEN h.run_id IS NOT NULL THEN h.received_ts ELSE f.probe_received_ts END AS received_ts,
+         h.agent_version, h.probe_count, h.run_id IS NOT NULL AS has_header,
+         coalesce(f.java_ok, false) AS java_ok,
+         coalesce(f.hadoop_found, false) AS hadoop_found,
+         coalesce(f.hdfs_listed, false) AS hdfs_listed,
+         coalesce(f.sqoop_found, false) AS sqoop_found,
+         coalesce(f.flume_found, false) AS flume_found,
+         coalesce(f.kafka_found, false) AS kafka_found,
+         coalesce(f.topics_listed, false) AS topics_listed,
+         coalesce(f.jps_namenode, false) AS jps_namenode,
+         coalesce(f.jps_kafka, false) AS jps_kafka,
+         coalesce(f.jps_zookeeper, false) AS jps_zookeeper
+  FROM headers h LEFT JOIN resolved r ON h.run_id = r.run_id
+  FULL OUTER JOIN fold f ON h.run_id = f.run_id
+),
+runs AS (
+  SELECT j.*, hs.cluster_id,
+         CASE WHEN NOT hadoop_found THEN 'not_found' WHEN NOT jps_namenode THEN 'not_running'
+              WHEN NOT hdfs_listed THEN 'not_accessible' ELSE 'accessible' END AS hdfs_status,
+         CASE WHEN NOT kafka_found THEN 'not_found' WHEN NOT jps_kafka THEN 'not_running'
+              WHEN NOT topics_listed THEN 'not_accessible' ELSE 'accessible' END AS kafka_status
+  FROM joined j LEFT JOIN hosts hs ON j.host_id = hs.host_id
+),
+report AS (
+  SELECT run_id, host_id, cluster_id, run_ts, 1 AS seq, 'java' AS item, java_ok AS ok, NULL AS hint FROM runs
+  UNION ALL SELECT run_id, host_id, cluster_id, run_ts, 2, 'hadoop', false, NULL FROM runs WHERE NOT hadoop_found
+  UNION ALL SELECT run_id, host_id, cluster_id, run_ts, 3, 'namenode', jps_namenode,
+         CASE WHEN NOT jps_namenode THEN 'start-dfs.sh' END FROM runs WHERE hadoop_found
+  UNION ALL SELECT run_id, host_id, cluster_id, run_ts, 4, 'hdfs_access', hdfs_listed, NULL
+         FROM runs WHERE hadoop_found AND jps_namenode
+  UNION ALL SELECT run_id, host_id, cluster_id, run_ts, 5, 'sqoop', sqoop_found, NULL FROM runs
+  UNION ALL SELECT run_id, host_id, cluster_id, run_ts, 6, 'flume', flume_found, NULL FROM runs
+  UNION ALL SELECT run_id, host_id, cluster_id, run_ts, 7, 'kafka', false, NULL FROM runs WHERE NOT kafka_found
+  UNION ALL SELECT run_id, host_id, cluster_id, run_ts, 8, 'kafka_server', jps_kafka,
+         CASE WHEN NOT jps_kafka THEN '~/start-kafka.sh' END FROM runs WHERE kafka_found
+  UNION ALL SELECT run_id, host_id, cluster_id, run_ts, 9, 'kafka_access', topics_listed, NULL
+         FROM runs WHERE kafka_found AND jps_kafka
+  UNION ALL SELECT run_id, host_id, cluster_id, run_ts, 10, 'zookeeper', jps_zookeeper, NULL
+         FROM runs WHERE kafka_found
+),
+facts AS (
+  SELECT run_id, host_id, cluster_id, run_ts, received_ts, 'hdfs' AS service, hdfs_status AS status FROM runs
+  UNION ALL
+  SELECT run_id, host_id, cluster_id, run_ts, received_ts, 'kafka', kafka_status FROM runs
+),
+lines AS (
+  SELECT c.run_id, c.probe, c.exit_code, u.pos::INTEGER AS line_no,
+         CASE WHEN suffix(u.line, chr(13)) THEN left(u.line, length(u.line) - 1) ELSE u.line END AS line
+  FROM clean c,
+       LATERAL (SELECT unnest(string_split(coalesce(c.output, ''), chr(10))) AS line,
+                       generate_subscripts(string_split(coalesce(c.output, ''), chr(10)), 1) AS pos) u
+  WHERE c.probe IN ('jps', 'kafka_topics')
+),
+procs AS (
+  SELECT l.run_id, r.host_id, r.cluster_id, r.run_ts, l.line_no,
+         CASE WHEN regexp_full_match(t, '[0-9]+ +[^ ]+') THEN TRY_CAST(regexp_extract(t, '^([0-9]+)', 1) AS BIGINT) END AS pid,
+         CASE WHEN regexp_full_match(t, '[0-9]+ +[^ ]+') THEN regexp_extract(t, ' +([^ ]+)$', 1) END AS process
+  FROM (SELECT *, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM lines WHERE probe = 'jps') l
+  JOIN runs r ON l.run_id = r.run_id
+  WHERE l.t <> ''
+),
+topic_rows AS (
+  SELECT l.run_id, r.host_id, r.cluster_id, r.run_ts, l.line_no, l.line AS topic
+  FROM lines l JOIN runs r ON l.run_id = r.run_id
+  WHERE l.probe = 'kafka_topics' AND r.kafka_status = 'accessible' AND l.line <> ''
+)
+"""

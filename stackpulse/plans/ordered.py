@@ -126,3 +126,36 @@ def ordered_scan(
 def by_day(ts: str = "run_ts") -> Column:
     """Default bucket: the calendar day of a timestamp column."""
     return F.to_date(F.col(ts))
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, bucket: Column) -> DataFrame:
+    """Exact median of ``value`` per key: the middle value, or the mean of the two
+    middle values for an even count. Nulls are ignored.
+
+    Returns ``keys`` + ``median``. Equal values are first counted (map-side
+    combined), then ranked by an ordered scan over (key, bucket) where ``bucket``
+    is a coarse, non-decreasing function of ``value``. No key's values are
+    gathered into one task or one aggregation buffer, unlike an exact percentile
+    aggregate.
+    """
+    keys = list(keys)
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.count("*").alias("_c"))
+    )
+    totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    ranked = ordered_scan(counts, keys, [value], bucket, running_sums={"_cum": "_c"})
+    n = F.col("_n")
+    lo = F.floor((n + 1) / 2)
+    hi = F.floor(n / 2) + 1
+
+    def holds(rank: Column) -> Column:
+        return (F.col("_cum") - F.col("_c") < rank) & (rank <= F.col("_cum"))
+
+    return (
+        ranked.join(totals, keys)
+        .where(holds(lo) | holds(hi))
+        .groupBy(*keys)
+        .agg(F.avg(F.col(value).cast("double")).alias("median"))
+    )
