@@ -69,7 +69,7 @@ def status_as_of(fleet: Fleet, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def _located_facts(fleet: Fleet) -> DataFrame:
+def located_facts(fleet: Fleet) -> DataFrame:
     return fleet.service_facts.where(F.col("host_id").isNotNull()).select(
         "host_id", "service", "run_id", "run_ts", "status"
     )
@@ -78,7 +78,7 @@ def _located_facts(fleet: Fleet) -> DataFrame:
 def service_transitions(fleet: Fleet) -> DataFrame:
     """Every run whose service status differs from the host's run just before it."""
     seq = ordered_scan(
-        _located_facts(fleet), ["host_id", "service"], SEQ_ORDER, by_day(), lags=["status"]
+        located_facts(fleet), ["host_id", "service"], SEQ_ORDER, by_day(), lags=["status"]
     )
     return seq.where(F.col("prev_status") != F.col("status")).select(
         "host_id",
@@ -99,7 +99,7 @@ def outage_intervals(fleet: Fleet) -> DataFrame:
     stretch's first run, next run time at its last); one aggregate folds each
     stretch.
     """
-    facts = _located_facts(fleet).withColumn(
+    facts = located_facts(fleet).withColumn(
         "_up", F.when(F.col("status").isin(*DOWN), 0).otherwise(1)
     )
     seq = ordered_scan(
@@ -201,12 +201,13 @@ def flapping_hosts(fleet: Fleet) -> DataFrame:
     )
 
 
-def _stretches(fleet: Fleet) -> DataFrame:
-    """Per host and service, stretches of consecutive runs with equal status."""
+def stretches(facts: DataFrame) -> DataFrame:
+    """Per host and service, stretches of consecutive runs with equal status.
+
+    ``facts`` holds one row per (host_id, service, run_id) with run_ts and status.
+    """
     keys = ["host_id", "service"]
-    first = ordered_scan(
-        _located_facts(fleet), keys, SEQ_ORDER, by_day(), lags=["status"], leads=["run_ts"]
-    )
+    first = ordered_scan(facts, keys, SEQ_ORDER, by_day(), lags=["status"], leads=["run_ts"])
     flagged = first.withColumn(
         "_starts",
         F.when(F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status")), 1).otherwise(0),
@@ -231,7 +232,7 @@ def _stretches(fleet: Fleet) -> DataFrame:
 
 def status_history(fleet: Fleet) -> DataFrame:
     """Change-only status history: one row per stretch of equal status."""
-    return _stretches(fleet)
+    return stretches(located_facts(fleet))
 
 
 def _hinted_rows(df: DataFrame, keep: list[str]) -> DataFrame:

@@ -236,3 +236,53 @@ def probe_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def probe_latency_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return delivery.probe_latency_anomalies(_fleet(spark, root))
+
+
+# ------------------------------------------------------------------ landing jobs
+#
+# These run a job that writes tables into a new folder under the session's
+# ``spark.checkpoint.dir`` and return the resulting table.
+
+
+def _store(spark: SparkSession, root: str, label: str):
+    from stackpulse import jobs
+    from stackpulse.session import fresh_dir
+
+    return jobs.open_store(spark, root, fresh_dir(spark, label))
+
+
+def _raw(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    from stackpulse.sources.tables import read_table
+
+    return read_table(spark, root, "probe_results"), read_table(spark, root, "check_runs")
+
+
+def probe_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from stackpulse import jobs
+
+    probes, _ = _raw(spark, root)
+    return jobs.ingest_probes(_store(spark, root, "probe-ingest"), probes)
+
+
+def run_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from stackpulse import jobs
+
+    return jobs.ingest_runs(_store(spark, root, "run-ingest"), *_raw(spark, root))
+
+
+def stack_health_check(spark: SparkSession, root: str) -> DataFrame:
+    from stackpulse import jobs
+
+    return jobs.health_check(_store(spark, root, "stack-health-check"), *_raw(spark, root))
+
+
+def host_status_merge(spark: SparkSession, root: str) -> DataFrame:
+    from stackpulse import jobs
+
+    return jobs.merge_host_status(_store(spark, root, "host-status"), *_raw(spark, root))
+
+
+def status_history_scd(spark: SparkSession, root: str) -> DataFrame:
+    from stackpulse import jobs
+
+    return jobs.merge_status_history(_store(spark, root, "status-history"), *_raw(spark, root))
