@@ -33,9 +33,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Written tables, stream checkpoints and lineage cuts go there, never to a
-    machine-local folder. Raises when the setting is missing.
+    machine-local folder. Falls back to the folder given to
+    ``SparkContext.setCheckpointDir``; raises when neither is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
     return root
