@@ -238,6 +238,18 @@ def probe_latency_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return delivery.probe_latency_anomalies(_fleet(spark, root))
 
 
+def outage_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from stackpulse.operators import forecast
+
+    return forecast.outage_forecast(_fleet(spark, root))
+
+
+def host_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from stackpulse.operators import profiles
+
+    return profiles.host_profile_clusters(_fleet(spark, root))
+
+
 # ------------------------------------------------------------------ landing jobs
 #
 # These run a job that writes tables into a new folder under the session's
