@@ -36,7 +36,13 @@ def _topic_sets(fleet: Fleet) -> DataFrame:
 
 
 def topic_changes(fleet: Fleet) -> DataFrame:
-    """Topics added or removed between consecutive accessible listings of a host."""
+    """Topics added or removed between consecutive accessible listings of a host.
+
+    Each listing is paired with the host's previous one. The topics of both are
+    tagged (1 = in this listing, 2 = in the previous one) and summed per
+    (listing, topic): 1 means added, 2 removed, 3 unchanged. One aggregation
+    replaces two anti joins, and the topic sets are read once per side.
+    """
     listings = fleet.located_runs.where(F.col("kafka_status") == C.ACCESSIBLE).select(
         "host_id", "run_id", "run_ts"
     )
@@ -44,19 +50,15 @@ def topic_changes(fleet: Fleet) -> DataFrame:
         listings, ["host_id"], ["run_ts", "run_id"], by_day(), lags=["run_id"]
     ).where(F.col("prev_run_id").isNotNull())
     sets = _topic_sets(fleet)
-    prev_sets = sets.select(F.col("run_id").alias("prev_run_id"), "topic")
-    added = (
-        pairs.join(sets, "run_id")
-        .join(prev_sets, ["prev_run_id", "topic"], "left_anti")
-        .withColumn("change", F.lit("added"))
+    keys = ["host_id", "run_id", "run_ts", "topic"]
+    current = pairs.join(sets, "run_id").select(*keys, F.lit(1).alias("_side"))
+    previous = pairs.join(sets.withColumnRenamed("run_id", "prev_run_id"), "prev_run_id").select(
+        *keys, F.lit(2).alias("_side")
     )
-    removed = (
-        pairs.join(prev_sets, "prev_run_id")
-        .join(sets, ["run_id", "topic"], "left_anti")
-        .withColumn("change", F.lit("removed"))
+    tagged = current.unionByName(previous).groupBy(*keys).agg(F.sum("_side").alias("_sides"))
+    return tagged.where(F.col("_sides") != 3).select(
+        *keys, F.when(F.col("_sides") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change")
     )
-    cols = ["host_id", "run_id", "run_ts", "topic", "change"]
-    return added.select(*cols).unionByName(removed.select(*cols))
 
 
 def topic_divergence(fleet: Fleet) -> DataFrame:
