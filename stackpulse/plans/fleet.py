@@ -396,7 +396,10 @@ class Fleet:
         accessible = self.runs.where(F.col("kafka_status") == C.ACCESSIBLE).select(
             "run_id", "host_id", "cluster_id", "run_ts"
         )
-        listing = self._probe_text("kafka_topics").join(accessible, "run_id")
+        # Listings can be tens of KB each and have no size bound, so they are
+        # never broadcast: both sides are already partitioned by run_id, and a
+        # shuffled hash join builds its table from the runs side only.
+        listing = self._probe_text("kafka_topics").join(accessible.hint("shuffle_hash"), "run_id")
         lines = listing.select(
             "run_id",
             "host_id",
