@@ -133,6 +133,40 @@ def probe_latency_stats(fleet: Fleet) -> DataFrame:
     )
 
 
+# Exit status the check's shell gives a probe killed by its time limit.
+TIMEOUT_EXIT = 124
+
+
+def probe_timeout_hotspots(fleet: Fleet) -> DataFrame:
+    """Per cluster, probe and hour of the run: how many probes ran, how many
+    reported a status, how many timed out, and the timed-out share of those
+    with a status.
+
+    A cluster whose probes all time out in an hour points at the cluster's
+    services; one host or one probe timing out everywhere points at the host or
+    the probe. Probes join their runs on run_id, which both sides are already
+    partitioned on, and the counts combine map-side, so a busy host adds rows to
+    its groups' partial sums rather than to one task's buffer. Runs whose host
+    is unknown count under a null cluster.
+    """
+    probes = fleet.clean_probes.select("run_id", "probe", "exit_code")
+    runs = fleet.runs.select("run_id", "cluster_id", "run_ts")
+    timed_out = (F.col("exit_code") == TIMEOUT_EXIT).cast("int")
+    return (
+        probes.join(runs, "run_id")
+        .groupBy("cluster_id", "probe", F.date_trunc("hour", "run_ts").alias("hour"))
+        .agg(
+            F.count("*").alias("probes"),
+            F.count("exit_code").alias("with_status"),
+            F.coalesce(F.sum(timed_out), F.lit(0)).cast("bigint").alias("timeouts"),
+        )
+        .withColumn(
+            "timeout_share",
+            F.when(F.col("with_status") > 0, F.col("timeouts") / F.col("with_status")),
+        )
+    )
+
+
 # Rank accuracy of the quantile sketch: relative error about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -271,3 +305,14 @@ SELECT probe, count(*) AS observations, count(elapsed_ms) AS timed, min(elapsed_
        max(elapsed_ms) AS max_ms, avg(elapsed_ms) AS mean_ms
 FROM clean GROUP BY 1
 """
+
+
+PROBE_TIMEOUT_HOTSPOTS_SQL = FLEET_SQL + """
+SELECT r.cluster_id, c.probe, date_trunc('hour', r.run_ts) AS hour, count(*) AS probes,
+       count(c.exit_code) AS with_status,
+       count(*) FILTER (WHERE c.exit_code = 124) AS timeouts,
+       CASE WHEN count(c.exit_code) > 0
+            THEN (count(*) FILTER (WHERE c.exit_code = 124)) / count(c.exit_code) END AS timeout_share
+FROM clean c JOIN runs r ON c.run_id = r.run_id
+GROUP BY 1, 2, 3
+"""

@@ -230,6 +230,10 @@ def probe_latency_stats(spark: SparkSession, root: str) -> DataFrame:
     return delivery.probe_latency_stats(_fleet(spark, root))
 
 
+def probe_timeout_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.probe_timeout_hotspots(_fleet(spark, root))
+
+
 def probe_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return delivery.probe_latency_quantiles(_fleet(spark, root))
 

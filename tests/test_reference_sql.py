@@ -45,6 +45,7 @@ CASES = {
     "error_message_catalog": delivery.ERROR_MESSAGE_CATALOG_SQL,
     "quarantine_summary": delivery.QUARANTINE_SUMMARY_SQL,
     "probe_latency_stats": delivery.PROBE_LATENCY_STATS_SQL,
+    "probe_timeout_hotspots": delivery.PROBE_TIMEOUT_HOTSPOTS_SQL,
     "topic_inventory": topics.TOPIC_INVENTORY_SQL,
     "topic_catalog": topics.TOPIC_CATALOG_SQL,
     "topic_changes": topics.TOPIC_CHANGES_SQL,
