@@ -167,6 +167,53 @@ def probe_timeout_hotspots(fleet: Fleet) -> DataFrame:
     )
 
 
+# Exit status the shell gives a command it cannot find.
+NOT_FOUND_EXIT = 127
+
+
+def hdfs_guard_gaps(fleet: Fleet) -> DataFrame:
+    """Per host: runs in which the check could not see its own daemons.
+
+    The daemon verdicts read the jps listing, so a run whose jps probe never
+    arrived, was not found on the host (exit 127) or failed otherwise reports
+    every daemon as stopped whatever is really running. Counting those runs per
+    host separates hosts whose check is blind from hosts whose daemons are down.
+    Only hosts with at least one such run are listed. The jps rows join their
+    runs on run_id, which both sides are partitioned on, and the counts combine
+    map-side.
+    """
+    jps = fleet.clean_probes.where(F.col("probe") == "jps").select(
+        "run_id", F.col("exit_code").alias("jps_exit")
+    )
+    runs = fleet.located_runs.select("run_id", "host_id", "cluster_id", "run_ts")
+    code = F.col("jps_exit")
+    present = F.col("_has_jps")
+    missing = ~present
+    not_found = present & (code == NOT_FOUND_EXIT)
+    failed = present & (code.isNull() | ((code != 0) & (code != NOT_FOUND_EXIT)))
+    blind = missing | not_found | failed
+
+    def count_if(cond):
+        return F.coalesce(F.sum(cond.cast("int")), F.lit(0)).cast("bigint")
+
+    return (
+        runs.join(jps.withColumn("_has_jps", F.lit(True)), "run_id", "left")
+        .withColumn("_has_jps", F.coalesce(present, F.lit(False)))
+        .groupBy("host_id", "cluster_id")
+        .agg(
+            F.count("*").alias("runs"),
+            count_if(blind).alias("blind_runs"),
+            count_if(missing).alias("jps_missing"),
+            count_if(not_found).alias("jps_not_found"),
+            count_if(failed).alias("jps_failed"),
+            F.min(F.when(blind, F.col("run_ts"))).alias("first_blind_ts"),
+            F.max(F.when(blind, F.col("run_ts"))).alias("last_blind_ts"),
+        )
+        .where(F.col("blind_runs") > 0)
+        .withColumn("blind_share", F.col("blind_runs") / F.col("runs"))
+    )
+
+
 # Rank accuracy of the quantile sketch: relative error about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -307,6 +354,28 @@ FROM clean GROUP BY 1
 """
 
 
+HDFS_GUARD_GAPS_SQL = FLEET_SQL + """
+, g AS (
+  SELECT r.host_id, r.cluster_id, r.run_ts, j.run_id IS NULL AS jps_missing,
+         j.run_id IS NOT NULL AND j.exit_code = 127 AS jps_not_found,
+         j.run_id IS NOT NULL AND (j.exit_code IS NULL OR j.exit_code NOT IN (0, 127)) AS jps_failed
+  FROM runs r LEFT JOIN (SELECT run_id, exit_code FROM clean WHERE probe = 'jps') j
+    ON r.run_id = j.run_id
+  WHERE r.host_id IS NOT NULL
+)
+SELECT host_id, cluster_id, count(*) AS runs,
+       count(*) FILTER (WHERE jps_missing OR jps_not_found OR jps_failed) AS blind_runs,
+       count(*) FILTER (WHERE jps_missing) AS jps_missing,
+       count(*) FILTER (WHERE jps_not_found) AS jps_not_found,
+       count(*) FILTER (WHERE jps_failed) AS jps_failed,
+       min(run_ts) FILTER (WHERE jps_missing OR jps_not_found OR jps_failed) AS first_blind_ts,
+       max(run_ts) FILTER (WHERE jps_missing OR jps_not_found OR jps_failed) AS last_blind_ts,
+       (count(*) FILTER (WHERE jps_missing OR jps_not_found OR jps_failed)) / count(*) AS blind_share
+FROM g GROUP BY host_id, cluster_id
+HAVING count(*) FILTER (WHERE jps_missing OR jps_not_found OR jps_failed) > 0
+"""
+
+
 PROBE_TIMEOUT_HOTSPOTS_SQL = FLEET_SQL + """
 SELECT r.cluster_id, c.probe, date_trunc('hour', r.run_ts) AS hour, count(*) AS probes,
        count(c.exit_code) AS with_status,
