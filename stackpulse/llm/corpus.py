@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# ASCII white space: the characters that separate words.
-WORD_BREAKS = " \t\n\x0b\x0c\r"
-
-
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the corpus table ``name`` (one Parquet file or folder) under ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -51,12 +47,12 @@ def slices(batches: Iterator[pa.RecordBatch], chars: int = 1 << 20) -> Iterator[
             yield [c.slice(start).to_pylist() for c in columns]
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it,
-    inside the functions of arrays too."""
-    return F.transform(F.array(value), use)[0]
+def let(name: str, value: str, use: str) -> str:
+    """SQL for ``use``, in which ``name`` stands for ``value``. The value is computed once,
+    however often ``use`` names it, inside the functions of arrays too."""
+    return f"transform(array({value}), {name} -> {use})[0]"
 
 
-def words_of(text: Column | str) -> Column:
-    """The words of a text, in order: runs of characters other than ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(f"([^{WORD_BREAKS}]+)"), F.lit(1))
+def words_of(text: str) -> str:
+    """SQL for the words of a text, in order: runs of other characters than ASCII white space."""
+    return f"regexp_extract_all({text}, r'([^\\x20\\x09-\\x0D]+)', 1)"

@@ -10,80 +10,58 @@ verdict is joined back to their documents. Everything runs on built-in functions
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackpulse.llm.corpus import WORD_BREAKS, let, words_of
+from stackpulse.llm.corpus import let, words_of
 
 #: Words of the window that counts as a repeat when a text has it twice.
 WINDOW = 5
-SYMBOLS = "[#*$%&|<>]"
-FEWEST_WORDS = 10
-MOST_REPEATED = 20  # percent of the words
-MOST_SYMBOLS = 30  # percent of the words
-MOST_DUPLICATE_LINES = 50  # percent of the lines
-
-
-def repeated_words(words: Column, window: int = WINDOW) -> Column:
-    """Words that stand in a window of ``window`` words found twice or more in the array."""
-
-    def hashes(w: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(w) - window)
-        hashed = F.transform(starts, lambda i: F.xxhash64(*[w[i + k] for k in range(window)]))
-        return F.when(F.size(w) > window, hashed).otherwise(F.array().cast("array<bigint>"))
-
-    def covered(h: Column) -> Column:
-        """Sort (hash, position), keep hashes with an equal neighbour, join their stretches."""
-        pairs = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
-        again = let(
-            pairs,
-            lambda p: F.filter(
-                p, lambda e, i: F.coalesce(F.get(p, i - 1)["x"] == e["x"], F.lit(False)) | F.coalesce(F.get(p, i + 1)["x"] == e["x"], F.lit(False))
-            ),
-        )
-        places = F.sort_array(F.transform(again, lambda e: e["i"]))
-        lengths = let(
-            places,
-            lambda q: F.transform(q, lambda at, i: F.least(F.lit(window), F.coalesce(F.get(q, i + 1) - at, F.lit(window)))),
-        )
-        return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n)
-
-    # Most texts repeat no window, and a distinct count shows that without sorting.
-    return let(
-        let(words, hashes),
-        lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(covered(h)),
+#: The rules by name: true where a document breaks one. Limits are percentages of its words or lines.
+RULES = {
+    "short": "n_words < 10",
+    "repeats": "100 * n_repeat_words > 20 * n_words",
+    "symbols": "100 * n_symbols > 30 * n_words",
+    "lines": "100 * n_dup_lines > 50 * n_lines",
+}
+#: Rules that reject a document wherever it comes from.
+BASE_RULES = ("short", "repeats")
+
+
+def repeated_words(words: str, window: int = WINDOW) -> str:
+    """SQL for the number of words that stand in a window of ``window`` words found twice
+    or more in the array ``words``."""
+    hashed = f"xxhash64({', '.join(f'{words}[i + {k}]' for k in range(window))})"
+    starts = f"sequence(0, size({words}) - {window})"
+    hashes = f"if(size({words}) > {window}, transform({starts}, i -> {hashed}), cast(array() as array<bigint>))"
+    # Sort (hash, place), keep hashes with an equal neighbour, and add up their stretches.
+    again = let(
+        "sorted",
+        "sort_array(transform(hashes, (x, i) -> struct(x, i)))",
+        "filter(sorted, (e, i) -> e.x <=> get(sorted, i - 1).x or e.x <=> get(sorted, i + 1).x)",
     )
+    lengths = let(
+        "places",
+        f"sort_array(transform({again}, e -> e.i))",
+        f"transform(places, (at, i) -> least({window}, coalesce(get(places, i + 1) - at, {window})))",
+    )
+    covered = f"aggregate({lengths}, 0L, (total, n) -> total + n)"
+    # Most texts repeat no window, and a distinct count shows that without sorting.
+    return let("hashes", hashes, f"if(size(array_distinct(hashes)) = size(hashes), 0L, {covered})")
 
 
-def text_counts(text: Column) -> Column:
-    """Counts of one text as a struct; a null text counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-
-    def counted(words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n", -1), lambda line: F.rlike(line, F.lit(f"[^{WORD_BREAKS}]")))
-        return let(
-            lines,
-            lambda found: F.struct(
-                F.size(words).cast("long").alias("n_words"),
-                F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
-                F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-                (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
-                repeated_words(words).alias("n_repeat_words"),
-                F.size(found).cast("long").alias("n_lines"),
-            ),
-        )
-
-    return let(words_of(text), counted)
-
-
-def document_rules() -> dict[str, Column]:
-    """The rules by name: true where a document breaks one."""
-    return {
-        "short": F.col("n_words") < FEWEST_WORDS,
-        "repeats": 100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"),
-        "symbols": 100 * F.col("n_symbols") > MOST_SYMBOLS * F.col("n_words"),
-        "lines": 100 * F.col("n_dup_lines") > MOST_DUPLICATE_LINES * F.col("n_lines"),
-    }
+def text_counts(text: str = "text") -> Column:
+    """Counts of the column ``text`` as a struct; a null text counts as empty."""
+    text = f"coalesce({text}, '')"
+    lines = f"filter(split({text}, '\\n', -1), line -> line rlike r'[^\\x20\\x09-\\x0D]')"
+    counts = f"""struct(
+        cast(size(words) as bigint) as n_words,
+        cast(char_length(array_join(words, '')) as bigint) as word_chars,
+        cast(regexp_count({text}, '[#*$%&|<>]') as bigint) as n_symbols,
+        cast(size(lines) - size(array_distinct(lines)) as bigint) as n_dup_lines,
+        {repeated_words("words")} as n_repeat_words,
+        cast(size(lines) as bigint) as n_lines)"""
+    return F.expr(let("words", words_of(text), let("lines", lines, counts)))
 
 
 def host_rates(failures: DataFrame, rules: list[str]) -> DataFrame:
@@ -94,22 +72,21 @@ def host_rates(failures: DataFrame, rules: list[str]) -> DataFrame:
     (method of moments); hosts that differ no more than by chance all get the mean.
     Returns ``host, n_docs`` and ``<rule>_rate`` columns, one row per host.
     """
-    hosts = failures.groupBy("host").agg(F.count("*").alias("n_docs"), *[F.count_if(r).alias(r) for r in rules])
-    every = Window.partitionBy()
-    n, total = F.col("n_docs"), F.sum("n_docs").over(every)
+    hosts = failures.groupBy("host").agg(F.expr("count(*) as n_docs"), *[F.expr(f"count_if({r}) as {r}") for r in rules])
+    sums = ", ".join(f"sum({r}) / sum(n_docs) as {r}_mean" for r in rules)
+    means = hosts.selectExpr("count(*) as hosts", "sum(n_docs) as total", "sum(n_docs * n_docs) as squares", *sums.split(", "))
+    spread = [f"sum(n_docs * power({r} / n_docs - {r}_mean, 2)) as {r}_spread" for r in rules]
+    hosts = hosts.crossJoin(F.broadcast(means))  # one row of totals
+    spreads = hosts.selectExpr(*spread)
     columns = []
-    for rule in rules:
-        mean = F.sum(rule).over(every) / total
-        own = F.col(rule) / n
-        # Between-host variance: what is left of the weighted spread after binomial noise.
-        noise = (F.count("*").over(every) - 1) * mean * (1 - mean)
-        size = total - F.sum(n * n).over(every) / total
-        between = (F.sum(n * (own - mean) * (own - mean)).over(every) - noise) / F.when(size > 0, size)
-        # A beta prior of weight k has the variance mean * (1 - mean) / (k + 1).
-        weight = F.greatest(mean * (1 - mean) / F.when(between > 0, between) - 1, F.lit(0.0))
-        shrunk = (F.col(rule) + weight * mean) / (n + weight)
-        columns.append(F.coalesce(shrunk, mean).alias(f"{rule}_rate"))
-    return hosts.select("host", "n_docs", *columns)
+    for r in rules:
+        # Variance between hosts: what binomial noise leaves of the weighted spread. A beta
+        # prior of weight k has the variance mean * (1 - mean) / (k + 1).
+        binomial = f"{r}_mean * (1 - {r}_mean)"
+        between = f"({r}_spread - (hosts - 1) * {binomial}) / nullif(total - squares / total, 0)"
+        weight = f"greatest({binomial} / if({between} > 0, {between}, null) - 1, 0)"
+        columns.append(f"coalesce(({r} + {weight} * {r}_mean) / (n_docs + {weight}), {r}_mean) as {r}_rate")
+    return hosts.crossJoin(F.broadcast(spreads)).selectExpr("host", "n_docs", *columns)
 
 
 def judge(docs: DataFrame, host: str = "source", most_failures: float = 0.5) -> DataFrame:
@@ -121,22 +98,14 @@ def judge(docs: DataFrame, host: str = "source", most_failures: float = 0.5) ->
     if it breaks no rule itself and its host hasn't failed. Null texts count as empty and
     are thus too short; rows without a host form a host of their own.
     """
-    rules = document_rules()
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col(host).cast("string").alias("host"), text_counts(F.col("text")).alias("counts")
-    )
-    rows = rows.select("doc_id", "host", "counts.*").checkpoint()
-    rows = rows.withColumns(rules)
-    rates = host_rates(rows.select("host", *rules), list(rules))
-    bad = F.greatest(F.lit(0.0), *[F.col(f"{rule}_rate") for rule in rules]) > most_failures
-    hosts = rates.select(F.col("host").alias("judged"), bad.alias("host_failed"))
-    broken = F.lit(False)
-    for rule in rules:
-        broken = broken | F.col(rule)
-    rows = rows.join(hosts, F.col("host").eqNullSafe(F.col("judged")))
-    return rows.select(
+    own_id, own_host = F.col("doc_id").cast("long").alias("doc_id"), F.col(host).cast("string").alias("host")
+    rows = docs.select(own_id, own_host, text_counts().alias("counts")).select("doc_id", "host", "counts.*").checkpoint()
+    rows = rows.selectExpr("*", *[f"{broken} as {rule}" for rule, broken in RULES.items()])
+    worst = f"greatest(0, {', '.join(f'{rule}_rate' for rule in RULES)})"
+    hosts = host_rates(rows, list(RULES)).selectExpr("host as judged", f"{worst} > {most_failures} as host_failed")
+    return rows.join(hosts, F.expr("host <=> judged")).selectExpr(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        (F.col("short") | F.col("repeats")).alias("base_failed"),
-        (~broken & ~F.col("host_failed")).alias("kept"),
+        f"{' or '.join(BASE_RULES)} as base_failed",
+        f"not (host_failed or {' or '.join(RULES)}) as kept",
         *("host_failed", "host"),
     )

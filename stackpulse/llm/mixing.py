@@ -63,7 +63,7 @@ def copies(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"),
         row_key.alias("row_key"),
         F.col("source").cast("string").alias("source"),
-        F.coalesce(F.size(words_of(F.coalesce("text", F.lit("")))), F.lit(0)).cast("long").alias("size"),
+        F.expr(f"size({words_of("coalesce(text, '')")})").cast("long").alias("size"),
     ).checkpoint()
     rows = rows.withColumn("class", F.floor(F.log2(F.col("size") + 1) * CLASSES_PER_DOUBLING).cast("int"))
     rows = rows.withColumn("tie", F.xxhash64("doc_id", "row_key", F.lit(seed)))

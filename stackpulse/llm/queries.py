@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackpulse.llm import host_rules, merkle, mixing, secrets, sentencepiece_tokens, simhash, token_files
+from stackpulse.llm import host_rules, line_quality, merkle, mixing, secrets, sentencepiece_tokens, simhash, token_files
 from stackpulse.llm.corpus import table
 from stackpulse.session import fresh_dir
 
@@ -44,9 +44,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by kind and all spans, ``kind:start:end``."""
     found = secrets.find_secrets(table(spark, folder, "documents"))
     kinds = [rule.kind for rule in secrets.BASE_RULES]
-    counts = [F.size(secrets.of_kinds("spans", [kind])).cast("long").alias(f"n_{kind}") for kind in kinds]
-    base = secrets.span_list(secrets.of_kinds("spans", kinds))
-    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secrets.span_list(F.col("spans")).alias("spans"))
+    return found.selectExpr(
+        "doc_id",
+        *[f"cast(size({secrets.of_kinds([kind])}) as bigint) as n_{kind}" for kind in kinds],
+        f"sha2({secrets.span_list(secrets.of_kinds(kinds))}, 256) as base_sha256",
+        f"{secrets.span_list('spans')} as spans",
+    )
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +63,18 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def document_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of every document and whether rules on it and its source keep it."""
     return host_rules.judge(table(spark, folder, "documents"))
+
+
+#: Labelled documents whose id has this CRC-32 remainder are held out of training.
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
+#: Documents that score at least this are good.
+LEAST_QUALITY = 0.3
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a model that never saw the held-out labels."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = line_quality.fit(docs, labels.where(f"not ({HELD_OUT})"))
+    scored = line_quality.score(docs, model)
+    held_out = F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))

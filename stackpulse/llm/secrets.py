@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackpulse.llm.corpus import id_and_text, let, text_key
@@ -54,29 +54,28 @@ def postings(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The index: one row ``trigram, doc_id, text_key`` for every text that holds a
     trigram of some rule. ``texts`` has ``doc_id, text_key, text``."""
     asked = sorted({t for rule in rules for needed in query(rule.pattern) for t in needed})
-    vocabulary = F.array(*[F.lit(t) for t in asked]).cast("array<string>")
-    held = let(F.lower("text"), lambda low: F.filter(vocabulary, lambda t: F.contains(low, t)))
-    return texts.select("doc_id", "text_key", F.explode(held).alias("trigram"))
+    vocabulary = f"array({', '.join(map(_literal, asked))})"
+    held = let("low", "lower(text)", f"filter({vocabulary}, t -> contains(low, t))")
+    return texts.selectExpr("doc_id", "text_key", f"explode({held}) as trigram")
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def candidates(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``doc_id, text_key, kinds``: the rules with mandatory trigrams that a text may match."""
-    clauses = [
-        (rule.kind, number, len(needed), trigram)
-        for rule in rules
-        for number, needed in enumerate(sorted(map(sorted, query(rule.pattern))))
-        for trigram in needed
-    ]
-    by_trigram: dict[str, list[Column]] = {}
-    for kind, number, size, trigram in clauses:
-        clause = F.struct(F.lit(kind).alias("kind"), F.lit(number).alias("number"), F.lit(size).alias("size"))
-        by_trigram.setdefault(trigram, []).append(clause)
-    if not by_trigram:
-        return texts.select("doc_id", "text_key", F.array().cast("array<string>").alias("kinds")).limit(0)
-    asking = F.create_map(*[x for t, found in by_trigram.items() for x in (F.lit(t), F.array(*found))])
+    asking: dict[str, list[str]] = {}
+    for rule in rules:
+        for number, needed in enumerate(query(rule.pattern)):
+            for trigram in needed:
+                asking.setdefault(trigram, []).append(f"struct('{rule.kind}' as kind, {number} as number, {len(needed)} as size)")
+    if not asking:
+        return texts.selectExpr("doc_id", "text_key", "cast(array() as array<string>) as kinds").where("false")
+    clauses = ", ".join(f"{_literal(t)}, array({', '.join(found)})" for t, found in sorted(asking.items()))
     return (
         postings(texts, rules)
-        .select("doc_id", "text_key", "trigram", F.inline(asking[F.col("trigram")]))
+        .selectExpr("doc_id", "text_key", "trigram", f"inline(map({clauses})[trigram])")
         .groupBy("doc_id", "text_key", "kind", "number", "size")
         .agg(F.count_distinct("trigram").alias("held"))
         .where("held = size")
@@ -85,48 +84,37 @@ def candidates(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _matches(text: Column, rule: Rule, place: int) -> Column:
-    """Spans of one rule: an array of ``start, place, end, kind`` in code points."""
-    pattern = F.lit(rule.pattern)
-
-    def lengths(parts: Column) -> Column:
-        return F.transform(parts, F.char_length)
-
-    def spans(gaps: Column, sizes: Column, checked: Column) -> Column:
-        # A match starts after all gaps and matches before it.
-        state = F.struct(F.lit(0).alias("at"), F.lit(0).alias("i"), F.array().cast(SPANS).alias("found"))
-
-        def step(done: Column, size: Column) -> Column:
-            start = done["at"] + gaps[done["i"]]
-            end = start + size
-            span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-            found = F.when(checked[done["i"]] >= rule.least, F.array_append(done["found"], span)).otherwise(done["found"])
-            return F.struct(end.alias("at"), (done["i"] + 1).alias("i"), found.alias("found"))
-
-        return F.aggregate(sizes, state, step, lambda done: done["found"])
-
-    sizes = lengths(F.regexp_extract_all(text, pattern, F.lit(0)))
-    checked = lengths(F.regexp_extract_all(text, pattern, F.lit(rule.group))) if rule.group else None
-    gaps = lengths(F.split(text, rule.pattern, -1))
-    return let(gaps, lambda g: let(sizes, lambda s: spans(g, s, s) if checked is None else let(checked, lambda c: spans(g, s, c))))
+def _matches(text: str, rule: Rule, place: int) -> str:
+    """SQL for the spans of one rule: an array of ``start, place, end, kind`` in code points."""
+    pattern = 'r"' + rule.pattern.replace('"', r"\x22") + '"'
+    sizes = f"transform(regexp_extract_all({text}, {pattern}, 0), m -> char_length(m))"
+    checked = f"transform(regexp_extract_all({text}, {pattern}, {rule.group}), m -> char_length(m))" if rule.group else "sizes"
+    gaps = f"transform(split({text}, {pattern}, -1), gap -> char_length(gap))"
+    # A match starts after all gaps and matches before it.
+    start = "done.at + gaps[done.i]"
+    span = f"struct({start} as start, {place} as place, {start} + size as end, '{rule.kind}' as kind)"
+    found = f"if(checked[done.i] >= {rule.least}, array_append(done.found, {span}), done.found)"
+    step = f"struct({start} + size as at, done.i + 1 as i, {found} as found)"
+    first = f"struct(0 as at, 0 as i, cast(array() as {SPANS}) as found)"
+    spans = f"aggregate(sizes, {first}, (done, size) -> {step}, done -> done.found)"
+    return let("sizes", sizes, f"if(size(sizes) = 0, cast(array() as {SPANS}), {let('gaps', gaps, let('checked', checked, spans))})")
 
 
 def _scanned(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``row`` (a document's own columns), ``text_key`` and ``spans``."""
     texts = id_and_text(docs).select("doc_id", text_key("text").alias("text_key"), "text")
     found = candidates(texts, rules).select("doc_id", F.col("text_key").alias("k"), "kinds")
-    text = F.coalesce("row.text", F.lit(""))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    rows = rows.withColumn("text_key", text_key(text))
+    text = "coalesce(row.text, '')"
+    rows = docs.select(F.struct("*").alias("row")).withColumn("text_key", text_key(F.expr(text)))
     own_id = F.col("row.doc_id").cast("long")
     rows = rows.join(found, own_id.eqNullSafe(F.col("doc_id")) & (F.col("text_key") == F.col("k")), "left")
     parts = []
     for place, rule in enumerate(rules):
         matches = _matches(text, rule, place)
         if frozenset() not in query(rule.pattern):
-            matches = F.when(F.array_contains("kinds", rule.kind), matches).otherwise(F.array().cast(SPANS))
+            matches = f"if(array_contains(kinds, '{rule.kind}'), {matches}, cast(array() as {SPANS}))"
         parts.append(matches)
-    return rows.select("row", "text_key", F.sort_array(F.concat(*parts)).alias("spans"))
+    return rows.selectExpr("row", "text_key", f"sort_array(concat({', '.join(parts)})) as spans")
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + MORE_RULES) -> DataFrame:
@@ -140,14 +128,14 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + MORE_RULE
     return _scanned(docs, rules).select(F.col("row.doc_id").cast("long").alias("doc_id"), "text_key", "spans")
 
 
-def of_kinds(spans: Column | str, kinds: Sequence[str]) -> Column:
-    """The spans that are of one of ``kinds``."""
-    return F.filter(spans, lambda span: span["kind"].isin(list(kinds)))
+def of_kinds(kinds: Sequence[str]) -> str:
+    """SQL for the spans that are of one of ``kinds``."""
+    return f"filter(spans, span -> span.kind in ({', '.join(map(_literal, kinds))}))"
 
 
-def span_list(spans: Column) -> Column:
-    """Spans as text: ``kind:start:end``, comma-joined."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+def span_list(spans: str) -> str:
+    """SQL for spans as text: ``kind:start:end``, comma-joined."""
+    return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
 
 def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + MORE_RULES, mask: str = "[SECRET]") -> DataFrame:
@@ -155,20 +143,15 @@ def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + MORE_RULE
 
     Other columns stay as they are, but ``n_chars``, if there is one, follows the text.
     """
-    text = F.col("row.text")
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        parts = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(before, F.lit(mask)))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.char_length(text)))
-
-    masked = F.when(F.size("spans") > 0, F.aggregate("spans", state, step, finish)).alias("masked")
-    rows = _scanned(docs, rules).select("row", masked)
-    changed = {"text": F.coalesce("masked", text)}
+    before = "substring(row.text, done.at + 1, span.start - done.at)"
+    parts = f"if(span.start >= done.at, concat(done.parts, array({before}, {_literal(mask)})), done.parts)"
+    step = f"struct(greatest(done.at, span.end) as at, {parts} as parts)"
+    last = "concat(array_join(done.parts, ''), substring(row.text, done.at + 1))"
+    first = "struct(0 as at, cast(array() as array<string>) as parts)"
+    masked = f"if(size(spans) > 0, aggregate(spans, {first}, (done, span) -> {step}, done -> {last}), null)"
+    rows = _scanned(docs, rules).selectExpr("row", f"{masked} as masked")
+    changed = {"text": F.expr("coalesce(masked, row.text)")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.coalesce(F.char_length("masked").cast(docs.schema["n_chars"].dataType), "row.n_chars")
+        size = F.char_length("masked").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.coalesce(size, "row.n_chars")
     return rows.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
