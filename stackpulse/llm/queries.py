@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackpulse.llm import host_rules, line_quality, merkle, mixing, secrets, sentencepiece_tokens, simhash, token_files
+from stackpulse.llm import domain_scores, host_rules, line_quality, merkle, mixing, secrets, sentencepiece_tokens, simhash, token_files
 from stackpulse.llm.corpus import table
 from stackpulse.session import fresh_dir
 
@@ -78,3 +78,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = line_quality.score(docs, model)
     held_out = F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out")
     return scored.select("doc_id", held_out, "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def domain_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much closer every document is to the documents labelled good than to all."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    good = labels.where("quality = 1").selectExpr("doc_id as good_id").distinct()
+    # Sent to every task up to 16 MB of ids, else joined by shuffling.
+    good = F.broadcast(good) if good.count() <= 2_000_000 else good
+    marked = docs.join(good, docs["doc_id"] == good["good_id"], "left").selectExpr("doc_id", "text", "good_id is not null as target")
+    return domain_scores.score(docs, domain_scores.fit(marked))
