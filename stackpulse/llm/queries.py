@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackpulse.llm import domain_scores, host_rules, line_quality, merkle, mixing, secrets, sentencepiece_tokens, simhash, token_files
+from stackpulse.llm import domain_scores, host_rules, line_quality, merkle, mixing, secrets, sentencepiece_tokens, simhash, token_files, warc
 from stackpulse.llm.corpus import table
 from stackpulse.session import fresh_dir
 
@@ -20,7 +20,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document: ``doc_id, fingerprint, component_id``."""
-    return simhash.near_duplicates(table(spark, folder, "documents")).drop("text_key")
+    return simhash.near_duplicates(table(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +88,21 @@ def domain_differences(spark: SparkSession, folder: str) -> DataFrame:
     good = F.broadcast(good) if good.count() <= 2_000_000 else good
     marked = docs.join(good, docs["doc_id"] == good["good_id"], "left").selectExpr("doc_id", "text", "good_id is not null as target")
     return domain_scores.score(docs, domain_scores.fit(marked))
+
+
+#: The pages table doesn't say when a page was fetched.
+UNKNOWN_DATE = "1970-01-01T00:00:00Z"
+
+
+def archive_derivatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata and plain text of every fetched page, as records linked to its response."""
+    records = warc.derivatives(warc.responses(table(spark, folder, "pages"), UNKNOWN_DATE))
+    named = "map_from_entries(transform(headers, h -> struct(h.name, h.value)))"
+    return records.selectExpr("type", f"{named} as header", "cast(block as string) as content").selectExpr(
+        "header['WARC-Record-ID'] as record_id",
+        "header['WARC-Refers-To'] as refers_to",
+        "header['WARC-Target-URI'] as url",
+        "type",
+        "header['WARC-Block-Digest'] as digest",
+        "content",
+    )

@@ -245,10 +245,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, seed: in
 
     Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` (16 lowercase hex
     digits), ``component_id`` (the smallest ``doc_id`` reachable over links of at most
-    ``radius`` differing bits) and ``text_key``. Empty and null texts have fingerprint
+    ``radius`` differing bits), ``text_key`` and ``group_key``. Empty and null texts have fingerprint
     zero and are linked like any other. Rows without a ``doc_id`` are linked too but
     never name a group; a group of only such rows has a null ``component_id``. Repeated
-    rows and ids each keep their row. An empty table gives an empty result.
+    rows and ids each keep their row. An empty table gives an empty result. ``group_key``
+    tells groups apart even where they have no ``component_id``.
     """
     rows = fingerprints(docs, shingle, seed).checkpoint()
     classes = rows.groupBy("simhash").agg(F.min("doc_id").alias("first_id")).checkpoint()
@@ -257,7 +258,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, seed: in
         "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
     )
     named = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = classes.join(named, "component").select("simhash", "component_id")
+    classes = classes.join(named, "component").select("simhash", "component_id", F.col("component").alias("group_key"))
     return rows.join(classes, "simhash").select(
-        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id", "text_key"
+        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id", "text_key", "group_key"
     )
+
+
+def keep_one(docs: DataFrame, shingle: int = 4, radius: int = 4, seed: int = 42) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest
+    ``doc_id`` (rows without one come last), and of repeated rows one. Columns are unchanged."""
+    groups = near_duplicates(docs, shingle, radius, seed)
+    best = groups.groupBy("group_key").agg(F.expr("min(struct(doc_id is null as unnamed, doc_id, text_key)) as best"))
+    best = best.selectExpr("best.doc_id as best_id", "best.text_key as best_key")
+    rows = docs.select(F.struct("*").alias("row"), docs["doc_id"].cast("long").alias("own_id"))
+    rows = rows.withColumn("own_key", text_key(F.expr("coalesce(row.text, '')")))
+    rows = rows.join(best, F.expr("own_id <=> best_id and own_key = best_key"), "left_semi")
+    return rows.dropDuplicates(["own_id", "own_key"]).select("row.*")
