@@ -8,6 +8,20 @@ costs one dictionary lookup. Texts where a cut isn't safe are encoded whole.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate, chain
+
+import numpy as np
+
+
+class Known(dict):
+    """Ids by chunk. Chunks asked for in vain are noted in ``new``."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, chunk: str) -> None:
+        self.new.append(chunk)
 
 
 class ChunkEncoder:
@@ -23,33 +37,36 @@ class ChunkEncoder:
 
     def __init__(self, encode_many: Callable[[list[str]], list[bytes]], lead: str, safe: Callable[[str], bool], keep: int = 1_000_000):
         self.encode_many, self.lead, self.safe, self.keep = encode_many, lead, safe, keep
-        self.rest: dict[str, bytes | None] = {}
-        self.first = {} if lead else self.rest
+        self.rest = Known()
+        self.first = Known() if lead else self.rest
 
-    def _learn(self, known: dict[str, bytes | None], chunks: set[str], lead: str) -> None:
+    def _look_up(self, known: Known, chunks: list[list[str]], lead: str) -> list[list[bytes | None]]:
+        """The ids of each chunk of each list; None where a chunk can't stand alone."""
         if len(known) > self.keep:
             for chunk in list(known)[self.keep // 2 :]:
                 del known[chunk]
-        new = list(chunks.difference(known))
-        good = [c for c in new if self.safe(c)]
-        known.update(dict.fromkeys(new))
-        known.update(zip(good, self.encode_many([lead + c for c in good])))
+        found = [list(map(known.__getitem__, words)) for words in chunks]
+        if known.new:
+            new, known.new = list(dict.fromkeys(known.new)), []
+            good = [c for c in new if self.safe(c)]
+            known.update(dict.fromkeys(new))
+            known.update(zip(good, self.encode_many([lead + c for c in good])))
+            found = [list(map(known.__getitem__, w)) if None in ids else ids for w, ids in zip(chunks, found)]
+        return found
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         cut = [text.partition(" ") for text in texts]
-        heads = [head for head, _, _ in cut]
-        tails = [tail.split(" ") if space else [] for _, space, tail in cut]
-        self._learn(self.rest, set().union(*tails), self.lead)
-        self._learn(self.first, set(heads), "")
-        if self.first is self.rest:  # the second call may have made room
-            self._learn(self.rest, set().union(*tails), self.lead)
-        out: list[bytes | None] = []
-        for head, tail in zip(heads, tails):
-            try:
-                out.append(b"".join([self.first[head], *map(self.rest.__getitem__, tail)]))
-            except TypeError:  # a chunk that can't stand alone
-                out.append(None)
+        tails = self._look_up(self.rest, [tail.split(" ") if space else [] for _, space, tail in cut], self.lead)
+        heads = self._look_up(self.first, [[head] for head, _, _ in cut], "")
+        out = [None if None in tail or head[0] is None else b"".join([head[0], *tail]) for head, tail in zip(heads, tails)]
         whole = [i for i, ids in enumerate(out) if ids is None]
         for i, ids in zip(whole, self.encode_many([texts[i] for i in whole])):
             out[i] = ids
         return out
+
+
+def joined_ids(ids: list[list[int]]) -> list[bytes]:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    flat = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+    ends = list(accumulate(map(len, ids), initial=0))
+    return [flat[4 * a : 4 * b] for a, b in zip(ends, ends[1:])]

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stackpulse.llm.chunks import ChunkEncoder
+from stackpulse.llm.chunks import ChunkEncoder, joined_ids
 from stackpulse.llm.corpus import id_and_text, slices
 
 MARK = "▁"
@@ -158,7 +158,7 @@ class CheckedEncoder:
                 self.differing.add(texts[i])
                 ids[i] = expected
         self.lossy.update(t for t, back in zip(texts, self.tokenizer.decode_batch(ids, skip_special_tokens=False)) if t != back)
-        return [np.array(i, dtype="<u4").tobytes() for i in ids]
+        return joined_ids(ids)
 
     def __call__(self, texts: list[str]) -> tuple[list[bytes], list[bool], list[bool]]:
         """Ids of each text, whether both libraries agree, and whether decoding gives it back."""

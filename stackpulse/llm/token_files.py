@@ -21,6 +21,7 @@ line-feed byte at the end of a file; the header's lengths leave it out.
 from __future__ import annotations
 
 import json
+import os
 import struct
 import zlib
 from collections.abc import Callable, Iterator
@@ -33,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stackpulse.llm.chunks import ChunkEncoder
+from stackpulse.llm.chunks import ChunkEncoder, joined_ids
 from stackpulse.llm.corpus import id_and_text, slices, text_key
 from stackpulse.llm.elias_fano import EliasFano
 
@@ -86,6 +87,7 @@ def text_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     Byte-level tokenizers without a normalizer are applied chunk by chunk (`chunks`);
     for all others each text is encoded whole.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -94,7 +96,7 @@ def text_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     splits = (spec.get("pre_tokenizer") or {}).get("type") == "ByteLevel" and not spec.get("normalizer")
 
     def encode_many(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return joined_ids([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
     def safe(chunk: str) -> bool:
         return bool(chunk) and chunk == chunk.strip() and not any(s in chunk for s in special)
