@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackpulse.functions import checks as C
-from stackpulse.functions.text import error_template, strip_space
+from stackpulse.functions.text import error_template, output_lines, process_name, strip_space
 from stackpulse.plans.fleet import FLEET_SQL, Fleet
 
 
@@ -30,7 +30,7 @@ def run_completeness(fleet: Fleet) -> DataFrame:
             F.coalesce(F.col("received"), F.lit(0)).alias("received"),
             "has_header",
             F.coalesce(
-                F.col("has_header") & (F.col("received") == F.col("probe_count")), F.lit(False)
+                F.col("has_header") & (F.coalesce(F.col("received"), F.lit(0)) == F.col("probe_count")), F.lit(False)
             ).alias("complete"),
         )
     )
@@ -84,7 +84,7 @@ def error_message_catalog(fleet: Fleet) -> DataFrame:
     """Error messages of probes, with names and numbers masked into templates, and
     how often, on how many hosts and when each template occurred."""
     runs = fleet.runs.select("run_id", "run_ts")
-    errors = fleet.clean_probes.where(
+    errors = fleet.probes_with("host_id", "error_text").where(
         F.col("error_text").isNotNull() & (strip_space(F.col("error_text")) != "")
     ).select("run_id", "probe", "host_id", error_template(F.col("error_text")).alias("template"))
     return (
@@ -124,7 +124,7 @@ def quarantine_summary(fleet: Fleet) -> DataFrame:
 
 def probe_latency_stats(fleet: Fleet) -> DataFrame:
     """Exact duration statistics per probe over the clean probes."""
-    return fleet.clean_probes.groupBy("probe").agg(
+    return fleet.probes_with("elapsed_ms").groupBy("probe").agg(
         F.count("*").alias("observations"),
         F.count("elapsed_ms").alias("timed"),
         F.min("elapsed_ms").alias("min_ms"),
@@ -149,12 +149,12 @@ def probe_timeout_hotspots(fleet: Fleet) -> DataFrame:
     its groups' partial sums rather than to one task's buffer. Runs whose host
     is unknown count under a null cluster.
     """
-    probes = fleet.clean_probes.select("run_id", "probe", "exit_code")
+    probes = fleet.probes_with("exit_code")
     runs = fleet.runs.select("run_id", "cluster_id", "run_ts")
     timed_out = (F.col("exit_code") == TIMEOUT_EXIT).cast("int")
     return (
         probes.join(runs, "run_id")
-        .groupBy("cluster_id", "probe", F.date_trunc("hour", "run_ts").alias("hour"))
+        .groupBy("cluster_id", "probe", F.date_trunc("hour", "run_ts").cast("timestamp_ntz").alias("hour"))
         .agg(
             F.count("*").alias("probes"),
             F.count("exit_code").alias("with_status"),
@@ -172,45 +172,41 @@ NOT_FOUND_EXIT = 127
 
 
 def hdfs_guard_gaps(fleet: Fleet) -> DataFrame:
-    """Per host: runs in which the check could not see its own daemons.
-
-    The daemon verdicts read the jps listing, so a run whose jps probe never
-    arrived, was not found on the host (exit 127) or failed otherwise reports
-    every daemon as stopped whatever is really running. Counting those runs per
-    host separates hosts whose check is blind from hosts whose daemons are down.
-    Only hosts with at least one such run are listed. The jps rows join their
-    runs on run_id, which both sides are partitioned on, and the counts combine
-    map-side.
+    """Hosts whose check could not see its own daemons, by cause.
+
+    Every daemon verdict reads the process listing. A run is blind when that probe never
+    arrived or failed and its text names no process, so each daemon read as stopped and
+    HDFS and Kafka were never tried. Counting blind runs by cause (``not_received``,
+    ``not_found`` for exit 127, ``failed``) tells hosts to repair from hosts whose daemons
+    are down. ``still_blind`` marks hosts whose latest run is blind with that cause.
     """
-    jps = fleet.clean_probes.where(F.col("probe") == "jps").select(
-        "run_id", F.col("exit_code").alias("jps_exit")
+    listing = fleet.probes_with("exit_code", "output").where("probe = 'jps'")
+    readable = F.exists(output_lines(F.col("output")), lambda line: process_name(strip_space(line)).isNotNull())
+    for mark in (C.NAMENODE_MARK, C.KAFKA_MARK, C.ZOOKEEPER_MARK):
+        readable = readable | F.coalesce(F.col("output").contains(mark), F.lit(False))
+    listing = listing.select("run_id", F.col("exit_code").alias("_exit"), readable.alias("_readable"), F.lit(True).alias("_sent"))
+    cause = (
+        F.when(F.col("_sent").isNull(), "not_received")
+        .when((F.col("_exit") == 0) | F.col("_readable"), None)
+        .when(F.col("_exit") == NOT_FOUND_EXIT, "not_found")
+        .otherwise("failed")
     )
-    runs = fleet.located_runs.select("run_id", "host_id", "cluster_id", "run_ts")
-    code = F.col("jps_exit")
-    present = F.col("_has_jps")
-    missing = ~present
-    not_found = present & (code == NOT_FOUND_EXIT)
-    failed = present & (code.isNull() | ((code != 0) & (code != NOT_FOUND_EXIT)))
-    blind = missing | not_found | failed
-
-    def count_if(cond):
-        return F.coalesce(F.sum(cond.cast("int")), F.lit(0)).cast("bigint")
-
+    runs = fleet.located_runs.select("run_id", "host_id", "run_ts", "hdfs_status", "kafka_status")
+    runs = runs.join(listing, "run_id", "left").withColumn("cause", cause)
+    latest = runs.groupBy("host_id").agg(F.max(F.struct("run_ts", "run_id", "cause"))["cause"].alias("_now"))
+    untried = {f"{s}_untried": F.count_if(F.col(f"{s}_status") == C.NOT_RUNNING) for s in ("hdfs", "kafka")}
     return (
-        runs.join(jps.withColumn("_has_jps", F.lit(True)), "run_id", "left")
-        .withColumn("_has_jps", F.coalesce(present, F.lit(False)))
-        .groupBy("host_id", "cluster_id")
+        runs.where("cause is not null")
+        .groupBy("host_id", "cause")
         .agg(
-            F.count("*").alias("runs"),
-            count_if(blind).alias("blind_runs"),
-            count_if(missing).alias("jps_missing"),
-            count_if(not_found).alias("jps_not_found"),
-            count_if(failed).alias("jps_failed"),
-            F.min(F.when(blind, F.col("run_ts"))).alias("first_blind_ts"),
-            F.max(F.when(blind, F.col("run_ts"))).alias("last_blind_ts"),
+            F.count("*").alias("blind_runs"),
+            *[count.alias(name) for name, count in untried.items()],
+            F.min("run_ts").alias("first_ts"),
+            F.max("run_ts").alias("last_ts"),
         )
-        .where(F.col("blind_runs") > 0)
-        .withColumn("blind_share", F.col("blind_runs") / F.col("runs"))
+        .join(latest, "host_id")
+        .withColumn("still_blind", F.coalesce(F.col("_now") == F.col("cause"), F.lit(False)))
+        .drop("_now")
     )
 
 
@@ -221,7 +217,7 @@ QUANTILE_ACCURACY = 10_000
 def probe_latency_quantiles(fleet: Fleet) -> DataFrame:
     """Approximate p50, p95 and p99 of probe durations (a mergeable sketch per
     probe, so a probe with most of the rows is still combined map-side)."""
-    timed = fleet.clean_probes.where(F.col("elapsed_ms").isNotNull())
+    timed = fleet.probes_with("elapsed_ms").where(F.col("elapsed_ms").isNotNull())
     q = F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
     return timed.groupBy("probe").agg(F.count("*").alias("n"), q.alias("_q")).select(
         "probe",
@@ -230,10 +226,11 @@ def probe_latency_quantiles(fleet: Fleet) -> DataFrame:
     )
 
 
-# A duration is anomalous when its robust z-score exceeds this, against a
-# baseline of at least MIN_BASELINE timed runs of the same host and probe.
-ANOMALY_Z = 5.0
-MIN_BASELINE = 20
+# A duration is anomalous when its robust z-score exceeds this.
+ANOMALY_Z = 8.0
+# Timed runs from which a host's own history is a baseline of its own; below that, the
+# probe's history on all hosts of the same role is used.
+OWN_BASELINE = 20
 # Scale that makes the median absolute deviation estimate a standard deviation.
 MAD_SCALE = 1.4826
 
@@ -241,41 +238,48 @@ MAD_SCALE = 1.4826
 def probe_latency_anomalies(fleet: Fleet, z: float = ANOMALY_Z) -> DataFrame:
     """Probe runs whose duration is far from the usual one for that host and probe.
 
-    The baseline per (host_id, probe) is the median duration and the median
-    absolute deviation from it, both from quantile sketches over the host's whole
-    history. A run is flagged when |elapsed - median| / (1.4826 * MAD) exceeds
-    ``z``; a zero MAD is floored at 1 ms so constant baselines still flag jumps.
+    Durations vary by factors, not by sums, so they are compared as logarithms. The
+    baseline of a (host, probe) is the median and the median absolute deviation from it,
+    both from quantile sketches over its whole history, or over that of the probe on hosts
+    of the same role while the host has few timed runs. A run is flagged when its robust
+    z-score, |log elapsed - log median| / (1.4826 * MAD), exceeds ``z``; the MAD is at
+    least 0.05 (5%), so constant baselines still flag jumps.
     """
-    timed = fleet.clean_probes.where(
+    roles = fleet.hosts.select("host_id", F.coalesce("role", F.lit("")).alias("_role"))
+    timed = fleet.probes_with("host_id", "started_ts", "elapsed_ms").where(
         F.col("elapsed_ms").isNotNull() & F.col("host_id").isNotNull()
-    ).select("run_id", "host_id", "probe", "started_ts", "elapsed_ms")
-    keys = ["host_id", "probe"]
-    med = timed.groupBy(*keys).agg(
-        F.count("*").alias("baseline_runs"),
-        F.percentile_approx("elapsed_ms", 0.5, QUANTILE_ACCURACY).alias("baseline_ms"),
-    )
-    dev = (
-        timed.join(med, keys)
-        .withColumn("_dev", F.abs(F.col("elapsed_ms") - F.col("baseline_ms")))
     )
-    mad = dev.groupBy(*keys).agg(
-        F.percentile_approx("_dev", 0.5, QUANTILE_ACCURACY).alias("mad_ms")
+    timed = timed.join(roles, "host_id", "left").withColumn("_role", F.coalesce("_role", F.lit("")))
+    timed = timed.withColumn("_log", F.log1p(F.greatest("elapsed_ms", F.lit(0)).cast("double")))
+
+    def baseline(keys: list[str], name: str) -> DataFrame:
+        middle = timed.groupBy(*keys).agg(
+            F.count("*").alias(f"{name}_runs"), F.percentile_approx("_log", 0.5, QUANTILE_ACCURACY).alias(f"{name}_log")
+        )
+        apart = F.abs(F.col("_log") - F.col(f"{name}_log"))
+        spread = timed.join(middle, keys).groupBy(*keys).agg(
+            F.percentile_approx(apart, 0.5, QUANTILE_ACCURACY).alias(f"{name}_mad")
+        )
+        return middle.join(spread, keys)
+
+    own = F.col("own_runs") >= OWN_BASELINE
+    usual = F.when(own, F.col("own_log")).otherwise(F.col("role_log"))
+    scale = F.greatest(F.when(own, F.col("own_mad")).otherwise(F.col("role_mad")), F.lit(0.05)) * MAD_SCALE
+    scored = (
+        timed.join(baseline(["host_id", "probe"], "own"), ["host_id", "probe"])
+        .join(baseline(["_role", "probe"], "role"), ["_role", "probe"])
+        .withColumn("robust_z", F.abs(F.col("_log") - usual) / scale)
     )
-    scale = F.greatest(F.col("mad_ms").cast("double"), F.lit(1.0)) * MAD_SCALE
-    scored = dev.join(mad, keys).withColumn("robust_z", F.col("_dev") / scale)
-    return scored.where(
-        (F.col("baseline_runs") >= MIN_BASELINE) & (F.col("robust_z") > z)
-    ).select(
+    return scored.where(F.col("robust_z") > z).select(
         "run_id",
         "host_id",
         "probe",
         "started_ts",
         "elapsed_ms",
-        "baseline_ms",
-        "mad_ms",
-        "baseline_runs",
+        F.expm1(usual).alias("baseline_ms"),
+        F.when(own, F.col("own_runs")).otherwise(F.col("role_runs")).alias("baseline_runs"),
         "robust_z",
-        F.when(F.col("elapsed_ms") > F.col("baseline_ms"), "slow").otherwise("fast").alias("direction"),
+        F.when(F.col("_log") > usual, "slow").otherwise("fast").alias("direction"),
     )
 
 
@@ -283,7 +287,7 @@ def probe_latency_anomalies(fleet: Fleet, z: float = ANOMALY_Z) -> DataFrame:
 RUN_COMPLETENESS_SQL = FLEET_SQL + """,
 rec AS (SELECT run_id, count(DISTINCT probe) AS received FROM named GROUP BY 1)
 SELECT r.run_id, r.host_id, r.probe_count, coalesce(rec.received, 0)::INTEGER AS received, r.has_header,
-       coalesce(r.has_header AND rec.received = r.probe_count, false) AS complete
+       coalesce(r.has_header AND coalesce(rec.received, 0) = r.probe_count, false) AS complete
 FROM runs r LEFT JOIN rec ON r.run_id = rec.run_id
 """
 
@@ -354,25 +358,20 @@ FROM clean GROUP BY 1
 """
 
 
-HDFS_GUARD_GAPS_SQL = FLEET_SQL + """
-, g AS (
-  SELECT r.host_id, r.cluster_id, r.run_ts, j.run_id IS NULL AS jps_missing,
-         j.run_id IS NOT NULL AND j.exit_code = 127 AS jps_not_found,
-         j.run_id IS NOT NULL AND (j.exit_code IS NULL OR j.exit_code NOT IN (0, 127)) AS jps_failed
-  FROM runs r LEFT JOIN (SELECT run_id, exit_code FROM clean WHERE probe = 'jps') j
-    ON r.run_id = j.run_id
+HDFS_GUARD_GAPS_SQL = FLEET_SQL + """,
+g AS (
+  SELECT r.*, CASE WHEN j.run_id IS NULL THEN 'not_received'
+    WHEN j.exit_code = 0 OR regexp_matches(coalesce(j.output, ''), '(^|\\n)\\s*[0-9]+ +\\S+\\s*(\\n|$)|NameNode|Kafka|QuorumPeerMain') THEN NULL
+    WHEN j.exit_code = 127 THEN 'not_found' ELSE 'failed' END AS cause
+  FROM runs r LEFT JOIN (SELECT * FROM clean WHERE probe = 'jps') j ON r.run_id = j.run_id
   WHERE r.host_id IS NOT NULL
+), latest AS (
+  SELECT host_id, cause FROM (SELECT *, row_number() OVER (PARTITION BY host_id ORDER BY run_ts DESC, run_id DESC) AS n FROM g) WHERE n = 1
 )
-SELECT host_id, cluster_id, count(*) AS runs,
-       count(*) FILTER (WHERE jps_missing OR jps_not_found OR jps_failed) AS blind_runs,
-       count(*) FILTER (WHERE jps_missing) AS jps_missing,
-       count(*) FILTER (WHERE jps_not_found) AS jps_not_found,
-       count(*) FILTER (WHERE jps_failed) AS jps_failed,
-       min(run_ts) FILTER (WHERE jps_missing OR jps_not_found OR jps_failed) AS first_blind_ts,
-       max(run_ts) FILTER (WHERE jps_missing OR jps_not_found OR jps_failed) AS last_blind_ts,
-       (count(*) FILTER (WHERE jps_missing OR jps_not_found OR jps_failed)) / count(*) AS blind_share
-FROM g GROUP BY host_id, cluster_id
-HAVING count(*) FILTER (WHERE jps_missing OR jps_not_found OR jps_failed) > 0
+SELECT g.host_id, g.cause, count(*) AS blind_runs, count(*) FILTER (WHERE hdfs_status = 'not_running') AS hdfs_untried,
+       count(*) FILTER (WHERE kafka_status = 'not_running') AS kafka_untried, min(run_ts) AS first_ts, max(run_ts) AS last_ts,
+       coalesce(any_value(l.cause) = g.cause, false) AS still_blind
+FROM g LEFT JOIN latest l ON g.host_id = l.host_id WHERE g.cause IS NOT NULL GROUP BY 1, 2
 """
 
 

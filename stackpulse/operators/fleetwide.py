@@ -125,13 +125,14 @@ STALE_HOURS = 6
 def stale_hosts(fleet: Fleet, hours: int = STALE_HOURS) -> DataFrame:
     """In-service hosts silent for ``hours`` before the newest check in the data,
     or never heard from."""
-    ref = fleet.runs.agg(F.max("run_ts")).first()[0]
-    ref_col = F.lit(ref).cast("timestamp_ntz")
+    newest = fleet.runs.agg(F.max("run_ts").alias("_newest"))
+    ref_col = F.col("_newest")
     last = fleet.located_runs.groupBy("host_id").agg(F.max("run_ts").alias("last_run_ts"))
     hosts = fleet.hosts.where(F.col("retired_ts").isNull()).select("host_id", "cluster_id")
     silent = F.timestamp_diff("MICROSECOND", F.col("last_run_ts"), ref_col) / F.lit(3_600_000_000.0)
     return (
         hosts.join(last, "host_id", "left")
+        .crossJoin(F.broadcast(newest))
         .where(
             F.col("last_run_ts").isNull()
             | (F.col("last_run_ts") < ref_col - F.expr(f"INTERVAL {int(hours)} HOURS"))

@@ -28,6 +28,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stackpulse.functions.times import ts_lit
 from stackpulse.functions import checks as C
 from stackpulse.plans.fleet import Fleet
 from stackpulse.plans.ordered import by_day, ordered_scan
@@ -41,7 +42,7 @@ FEATURES = (
     "prev_down",
     "down_share",
     "log_runs_so_far",
-    "gap_hours",
+    "log_gap_hours",
     "is_kafka",
     *[f"role_{r}" for r in ROLES],
     "cluster_down_share_prev_hour",
@@ -110,7 +111,7 @@ def forecast_examples(fleet: Fleet) -> DataFrame:
             _flag(F.coalesce(F.col("prev_status") != C.ACCESSIBLE, down)).alias("prev_down"),
             (F.col("down_so_far") / F.col("runs_so_far")).alias("down_share"),
             F.log1p(F.col("runs_so_far").cast("double")).alias("log_runs_so_far"),
-            F.coalesce(F.least(gap, F.lit(72.0)), F.lit(0.0)).alias("gap_hours"),
+            F.log1p(F.greatest(F.coalesce(gap, F.lit(0.0)), F.lit(0.0))).alias("log_gap_hours"),
             _flag(F.col("service") == "kafka").alias("is_kafka"),
             *[_flag(F.col("role") == r).alias(f"role_{r}") for r in ROLES],
             F.coalesce(F.col("cluster_down_share_prev_hour"), F.lit(0.0)).alias(
@@ -184,8 +185,8 @@ def evaluate_forecast(fleet: Fleet, holdout: float = 0.2) -> ForecastQuality:
     examples = _checkpointed(forecast_examples(fleet).where(F.col("next_down").isNotNull()))
     lo, hi = examples.agg(F.min("run_ts"), F.max("run_ts")).first()
     cutoff = lo + (hi - lo) * (1 - holdout)
-    train = examples.where(F.col("run_ts") < F.lit(cutoff))
-    test = examples.where(F.col("run_ts") >= F.lit(cutoff))
+    train = examples.where(F.col("run_ts") < ts_lit(cutoff))
+    test = examples.where(F.col("run_ts") >= ts_lit(cutoff))
     model = _pipeline().fit(train)
     scored = _probability(model, test)
     auc = BinaryClassificationEvaluator(

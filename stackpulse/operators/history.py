@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stackpulse.functions import checks as C
 from stackpulse.functions.text import normalize_hostname
+from stackpulse.functions.times import ts_lit
 from stackpulse.plans.fleet import FLEET_SQL, Fleet, latest_per_key, verdict_rows
 from stackpulse.plans.ordered import by_day, exact_median, ordered_scan
 
@@ -62,7 +63,7 @@ DEFAULT_AS_OF = dt.datetime(2026, 11, 9)
 def status_as_of(fleet: Fleet, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each host's service status at ``as_of``: that of its latest run no later."""
     facts = fleet.service_facts.where(
-        F.col("host_id").isNotNull() & (F.col("run_ts") <= F.lit(as_of).cast("timestamp_ntz"))
+        F.col("host_id").isNotNull() & (F.col("run_ts") <= ts_lit(as_of))
     )
     return latest_per_key(facts, ["host_id", "service"], ["status"]).select(
         "host_id", "service", "status", "run_id", "run_ts"
@@ -293,15 +294,15 @@ def incident_grouping(fleet: Fleet) -> DataFrame:
     group of its own. Two ordered scans over (cluster, day) give the group
     labels, one aggregate the group extents.
     """
-    last_ts = fleet.runs.agg(F.max("run_ts")).first()[0]
+    newest = fleet.runs.agg(F.max("run_ts").alias("_newest"))
     clusters = fleet.hosts.select("host_id", "cluster_id")
-    outages = outage_intervals(fleet).join(clusters, "host_id").select(
+    outages = outage_intervals(fleet).join(clusters, "host_id").crossJoin(F.broadcast(newest)).select(
         "host_id",
         "service",
         "start_run_id",
         "cluster_id",
         "start_ts",
-        F.coalesce(F.col("end_ts"), F.lit(last_ts).cast("timestamp_ntz")).alias("_end"),
+        F.coalesce("end_ts", "_newest").alias("_end"),
     )
     empty = F.col("_end") <= F.col("start_ts")
     order = ["start_ts", "start_run_id", "service"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackpulse.functions import checks as C
+from stackpulse.functions.text import output_lines
 from stackpulse.operators.fleetwide import SKETCH_RSD
 from stackpulse.plans.fleet import FLEET_SQL, Fleet, latest_per_key
 from stackpulse.plans.ordered import by_day, ordered_scan
@@ -91,6 +92,28 @@ def approx_distinct_topics(fleet: Fleet) -> DataFrame:
     )
 
 
+def topic_listing_agreement(fleet: Fleet) -> DataFrame:
+    """How many hosts of a cluster list the same topics, by hour.
+
+    Each host's latest listing of an hour in which Kafka was accessible is reduced to a hash
+    of its set of topics before anything is shuffled by cluster.
+    """
+    topics = F.array_sort(F.array_distinct(F.filter(output_lines(F.col("output")), lambda line: line != "")))
+    listed = fleet.probes_with("output").where("probe = 'kafka_topics'")
+    listed = listed.select("run_id", F.sha2(F.array_join(topics, "\n"), 256).alias("listing"))
+    runs = fleet.located_runs.where(F.col("cluster_id").isNotNull() & (F.col("kafka_status") == C.ACCESSIBLE))
+    hour = F.date_trunc("hour", "run_ts").cast("timestamp_ntz").alias("hour_start")
+    latest = runs.join(listed, "run_id", "left").groupBy("cluster_id", hour, "host_id")
+    latest = latest.agg(F.max(F.struct("run_ts", "run_id", "listing"))["listing"].alias("listing"))
+    return (
+        latest.groupBy("cluster_id", "hour_start", "listing")
+        .agg(F.count("*").alias("n"))
+        .groupBy("cluster_id", "hour_start")
+        .agg(F.sum("n").alias("hosts"), F.count("*").alias("listings"), F.max("n").alias("agreeing_hosts"))
+        .withColumn("agreement", F.col("agreeing_hosts") / F.col("hosts"))
+    )
+
+
 # Reference SQL (DuckDB) for the operators above, built on the fleet model's CTEs.
 TOPIC_INVENTORY_SQL = FLEET_SQL + """
 SELECT run_id, host_id, run_ts, line_no, topic FROM topic_rows
@@ -140,3 +163,17 @@ APPROX_DISTINCT_TOPICS_SQL = FLEET_SQL + """
 SELECT cluster_id, CAST(run_ts AS DATE) AS day, count(DISTINCT topic)::DOUBLE AS topics_estimate
 FROM topic_rows WHERE cluster_id IS NOT NULL GROUP BY 1, 2
 """
+
+TOPIC_LISTING_AGREEMENT_SQL = FLEET_SQL + """,
+h AS (
+  SELECT cluster_id, date_trunc('hour', run_ts) AS hour_start, host_id, max_by(run_id, (run_ts, run_id)) AS run_id
+  FROM runs WHERE host_id IS NOT NULL AND cluster_id IS NOT NULL AND kafka_status = 'accessible' GROUP BY 1, 2, 3
+), l AS (
+  SELECT h.cluster_id, h.hour_start, h.host_id,
+         list_sort(list_distinct(list_filter(string_split(replace(coalesce(c.output, ''), chr(13) || chr(10), chr(10)), chr(10)),
+                                             lambda x: x <> ''))) AS listing
+  FROM h LEFT JOIN (SELECT * FROM clean WHERE probe = 'kafka_topics') c ON h.run_id = c.run_id
+), n AS (SELECT cluster_id, hour_start, listing, count(*) AS n FROM l GROUP BY 1, 2, 3)
+SELECT cluster_id, hour_start, CAST(sum(n) AS BIGINT) AS hosts, count(*) AS listings, max(n) AS agreeing_hosts, max(n) / sum(n) AS agreement
+FROM n GROUP BY 1, 2
+"""

@@ -104,8 +104,7 @@ def failure_cooccurrence(fleet: Fleet) -> DataFrame:
         lambda x: x.isNotNull(),
     )
     sets = fleet.runs.groupBy(failed.alias("failed")).agg(F.count("*").alias("n"))
-    # The run total, a single number computed once.
-    total = F.lit(sets.agg(F.sum("n")).first()[0]).cast("bigint").alias("total")
+    total = sets.agg(F.sum("n").alias("total"))  # one row
     singles = (
         sets.select(F.explode("failed").alias("item"), "n")
         .groupBy("item")
@@ -117,9 +116,12 @@ def failure_cooccurrence(fleet: Fleet) -> DataFrame:
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.sum("n").alias("both"))
-        .select("item_a", "item_b", "both", total)
+        .crossJoin(F.broadcast(total))
     )
     a = singles.select(F.col("item").alias("item_a"), F.col("fails").alias("fails_a"))
+    # As doubles: the products of two counts outgrow a bigint.
+    both, runs, fails_a, fails_b = (F.col(c).cast("double") for c in ("both", "total", "fails_a", "fails_b"))
+    lift = both * runs / (fails_a * fails_b)
     b = singles.select(F.col("item").alias("item_b"), F.col("fails").alias("fails_b"))
     return (
         pairs.join(a, "item_a")
@@ -130,7 +132,7 @@ def failure_cooccurrence(fleet: Fleet) -> DataFrame:
             F.col("both").cast("bigint").alias("both"),
             F.col("fails_a").cast("bigint").alias("fails_a"),
             F.col("fails_b").cast("bigint").alias("fails_b"),
-            (F.col("both") * F.col("total") / (F.col("fails_a") * F.col("fails_b"))).alias("lift"),
+            lift.alias("lift"),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackpulse.functions.text import java_major, version_of
@@ -83,6 +83,20 @@ def java_version_compliance(fleet: Fleet, min_major: int = MIN_JAVA_MAJOR) -> Da
     )
 
 
+def agent_upgrade_rollout(fleet: Fleet) -> DataFrame:
+    """Share of each cluster's hosts on each agent version, by day: how far a rollout has
+    come, and which agents are stuck on an old version.
+
+    A host counts once a day, with the version of its latest run that day that names one.
+    """
+    runs = fleet.located_runs.where(F.col("cluster_id").isNotNull())
+    named = F.when(F.col("agent_version").isNotNull(), F.struct("run_ts", "run_id", "agent_version"))
+    hosts = runs.groupBy("cluster_id", F.to_date("run_ts").alias("day"), "host_id").agg(F.max(named)["agent_version"].alias("agent_version"))
+    shares = hosts.groupBy("cluster_id", "day", "agent_version").agg(F.count("*").alias("hosts"))
+    reporting = F.sum("hosts").over(Window.partitionBy("cluster_id", "day"))
+    return shares.withColumn("reporting_hosts", reporting).withColumn("share", F.col("hosts") / F.col("reporting_hosts"))
+
+
 # Reference SQL (DuckDB) for the operators above, built on the fleet model's CTEs.
 _VERSIONS_SQL = """
 banner AS (
@@ -150,3 +164,15 @@ m AS (
 )
 SELECT host_id, cluster_id, run_id, java_version, major, coalesce(major >= 11, false) AS compliant FROM m
 """
+
+AGENT_UPGRADE_ROLLOUT_SQL = FLEET_SQL + """,
+h AS (
+  SELECT cluster_id, CAST(run_ts AS DATE) AS day, host_id,
+         max_by(agent_version, (run_ts, run_id)) FILTER (WHERE agent_version IS NOT NULL) AS agent_version
+  FROM runs WHERE host_id IS NOT NULL AND cluster_id IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT cluster_id, day, agent_version, count(*) AS hosts,
+       CAST(sum(count(*)) OVER (PARTITION BY cluster_id, day) AS BIGINT) AS reporting_hosts,
+       count(*) / sum(count(*)) OVER (PARTITION BY cluster_id, day) AS share
+FROM h GROUP BY 1, 2, 3
+"""

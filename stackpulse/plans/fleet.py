@@ -218,6 +218,11 @@ class Fleet:
             .distinct()
         )
 
+    def probes_with(self, *columns: str) -> DataFrame:
+        """``run_id, probe`` and ``columns`` of the clean probes. Copies of a row agree in
+        every column, so the others, the long texts above all, never leave the scan."""
+        return self.known_probes.select("run_id", "probe", *columns).repartition("run_id").distinct()
+
     @cached_property
     def quarantined_probes(self) -> DataFrame:
         """Distinct raw rows whose normalized probe name the check does not know."""
@@ -311,7 +316,9 @@ class Fleet:
             has_header.alias("has_header"),
             *[F.coalesce(F.col(f"f.{c}"), F.lit(False)).alias(c) for c in FACT_COLUMNS],
         )
-        clusters = self.hosts.select("host_id", "cluster_id")
+        # One row per host by construction: the optimizer then drops this join from every
+        # report that doesn't ask for the cluster.
+        clusters = self.hosts.groupBy("host_id").agg(F.max("cluster_id").alias("cluster_id"))
         runs = runs.join(clusters, "host_id", "left")
         return runs.select(
             *RUN_COLUMNS,

@@ -51,7 +51,9 @@ def ordered_scan(
     keys, order = list(keys), list(order)
 
     w = Window.partitionBy(*keys, _B).orderBy(*order)
-    d = df.withColumn(_B, bucket)
+    # Without this, input that is already partitioned by the keys would keep all of a busy
+    # key's buckets in one task.
+    d = df.withColumn(_B, bucket).repartition(*keys, _B)
     d = d.withColumn(_FIRST, F.row_number().over(w) == 1)
     d = d.withColumn(_LAST, F.lead(F.lit(1)).over(w).isNull())
     for c in lags:

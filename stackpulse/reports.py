@@ -234,6 +234,18 @@ def probe_timeout_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return delivery.probe_timeout_hotspots(_fleet(spark, root))
 
 
+def hdfs_guard_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.hdfs_guard_gaps(_fleet(spark, root))
+
+
+def agent_upgrade_rollout(spark: SparkSession, root: str) -> DataFrame:
+    return versions.agent_upgrade_rollout(_fleet(spark, root))
+
+
+def topic_listing_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return topics.topic_listing_agreement(_fleet(spark, root))
+
+
 def probe_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return delivery.probe_latency_quantiles(_fleet(spark, root))
 

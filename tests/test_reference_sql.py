@@ -46,6 +46,9 @@ CASES = {
     "quarantine_summary": delivery.QUARANTINE_SUMMARY_SQL,
     "probe_latency_stats": delivery.PROBE_LATENCY_STATS_SQL,
     "probe_timeout_hotspots": delivery.PROBE_TIMEOUT_HOTSPOTS_SQL,
+    "hdfs_guard_gaps": delivery.HDFS_GUARD_GAPS_SQL,
+    "agent_upgrade_rollout": versions.AGENT_UPGRADE_ROLLOUT_SQL,
+    "topic_listing_agreement": topics.TOPIC_LISTING_AGREEMENT_SQL,
     "topic_inventory": topics.TOPIC_INVENTORY_SQL,
     "topic_catalog": topics.TOPIC_CATALOG_SQL,
     "topic_changes": topics.TOPIC_CHANGES_SQL,
