@@ -25,6 +25,8 @@ from stackpulse.llm.corpus import id_and_text, slices, words_of
 
 #: Characters whose n-grams a task counts together before they are shuffled.
 TALLY_CHARS = 1 << 23
+#: Tokens for each part of the n-grams. One call adds up a part, so this bounds its memory.
+PART_TOKENS = 1 << 22
 
 
 def word_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -98,10 +100,10 @@ def fit(docs: DataFrame, most: int = 500_000, prior: float = 50.0) -> Difference
     share in the share of its pair; the background's is larger by as much as its corpus,
     so that both models are smoothed alike.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.selectExpr("coalesce(target, false) as target", "coalesce(text, '') as text")
     sizes = rows.selectExpr("target", f"size({words_of('text')}) as n")
     every, target = sizes.selectExpr("coalesce(sum(n), 0)", "coalesce(sum(if(target, n, 0)), 0)").first()
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), every // PART_TOKENS + 1)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for flags, texts in slices(batches, TALLY_CHARS):
