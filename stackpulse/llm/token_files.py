@@ -101,7 +101,7 @@ def text_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     def safe(chunk: str) -> bool:
         return bool(chunk) and chunk == chunk.strip() and not any(s in chunk for s in special)
 
-    return ChunkEncoder(encode_many, " ", safe) if splits else encode_many
+    return ChunkEncoder(encode_many, " ", safe, keep=400_000) if splits else encode_many
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 0, shard_ids: int = SHARD_IDS) -> None:
