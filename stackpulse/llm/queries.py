@@ -85,9 +85,12 @@ def domain_differences(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     good = labels.where("quality = 1").selectExpr("doc_id as good_id").distinct()
     # Sent to every task up to 16 MB of ids, else joined by shuffling.
-    good = F.broadcast(good) if good.count() <= 2_000_000 else good
+    few = good.count() <= 2_000_000
+    good = F.broadcast(good) if few else good
     marked = docs.join(good, docs["doc_id"] == good["good_id"], "left").selectExpr("doc_id", "text", "good_id is not null as target")
-    return domain_scores.score(docs, domain_scores.fit(marked))
+    # Shuffled rows could come in another order when a lost task is repeated.
+    marked = marked if few else marked.checkpoint()
+    return domain_scores.score(marked, domain_scores.fit(marked))
 
 
 #: The pages table doesn't say when a page was fetched.

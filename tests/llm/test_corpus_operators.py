@@ -231,6 +231,17 @@ def test_domain_scores_equal_plain_bigram_models(spark):
         assert found[doc_id] == pytest.approx(expected)
 
 
+def test_rare_ngrams_count_in_domain_scores(spark, docs):
+    marked = docs.selectExpr("doc_id", "text", "doc_id % 3 = 0 as target").cache()
+    every = domain_scores.fit(marked)
+    expected = sorted(map(repr, domain_scores.score(marked, every).selectExpr("doc_id", "n_tokens", "round(difference, 9) + 0.0").collect()))
+    assert len(expected) == len(made_up_rows())
+    # However few n-grams are common enough to be sent to every task, and for a frame of its own.
+    for most, scored in ((300, marked), (1, marked), (300, docs)):
+        found = domain_scores.score(scored, domain_scores.fit(marked, most))
+        assert sorted(map(repr, found.selectExpr("doc_id", "n_tokens", "round(difference, 9) + 0.0").collect())) == expected
+
+
 def test_web_archive_round_trip(spark, tmp_path):
     page = "<html><title>A &amp; B</title><script>x<y</script><p>Hé<b>llo</b></p><a href='/c'>C</a>"
     pages = spark.createDataFrame([("http://a.example/x", page), (None, None), ("http://b.example", "")], "url string, html string")
