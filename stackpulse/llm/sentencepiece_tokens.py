@@ -135,7 +135,7 @@ def build_tokenizer(model: Model):
 
 class CheckedEncoder:
     """Encode texts with the rebuilt tokenizer and hold each new chunk against the
-    ``sentencepiece`` library. Where the two differ, the library's ids are taken."""
+    ``sentencepiece`` library. Differences are reported; the ids stay the tokenizer's."""
 
     def __init__(self, model_data: bytes, threads: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
@@ -153,10 +153,8 @@ class CheckedEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        for i, expected in enumerate(self.reference.encode(texts, num_threads=self.threads)):
-            if ids[i] != expected:
-                self.differing.add(texts[i])
-                ids[i] = expected
+        expected = self.reference.encode(texts, num_threads=self.threads)
+        self.differing.update(t for t, own, other in zip(texts, ids, expected) if own != other)
         self.lossy.update(t for t, back in zip(texts, self.tokenizer.decode_batch(ids, skip_special_tokens=False)) if t != back)
         return joined_ids(ids)
 
@@ -179,9 +177,8 @@ def checked_encoder(model_data: bytes, threads: int) -> CheckedEncoder:
 def encode(docs: DataFrame, model_data: bytes, threads: int = 2) -> DataFrame:
     """Piece ids of every document's whole text.
 
-    Returns ``doc_id``, ``n_tokens``, ``ids`` (array of int), ``parity`` (the rebuilt
-    tokenizer and ``sentencepiece`` gave the same ids; if not, ``ids`` holds the
-    latter's) and ``round_trip`` (decoding the ids gives the text back). A null text
+    Returns ``doc_id``, ``n_tokens``, ``ids`` (array of int), ``parity`` (``sentencepiece``
+    gives the same ids as the rebuilt tokenizer, whose ids these are) and ``round_trip`` (decoding the ids gives the text back). A null text
     counts as empty and has no ids. Repeated rows each keep their row.
     ``threads`` is the number of threads a task encodes with.
     """

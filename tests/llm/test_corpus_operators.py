@@ -191,6 +191,17 @@ def test_pieces_equal_sentencepiece(docs):
     assert texts == Counter((r[0], r[1] or "") for r in made_up_rows())
 
 
+def test_a_faulty_tokenizer_shows_in_ids_and_parity(monkeypatch):
+    data = tokenizer("piece_bpe_32k.model")
+    model = sentencepiece_tokens.parse_model(data)
+    model.dummy_prefix = False  # a fault made up for this test
+    faulty = sentencepiece_tokens.build_tokenizer(model)
+    monkeypatch.setattr(sentencepiece_tokens, "build_tokenizer", lambda _: faulty)
+    ids, parity, _ = sentencepiece_tokens.CheckedEncoder(data, 1)(["hello"])
+    assert np.frombuffer(ids[0], np.int32).tolist() == faulty.encode("hello", add_special_tokens=False).ids
+    assert parity == [False]
+
+
 def test_unigram_models_are_rebuilt():
     pieces = [("<unk>", 0.0, 2), ("▁a", -1.0, 1), ("b", -2.0, 1), ("▁ab", -2.5, 1), ("▁", -3.0, 1), ("a", -3.0, 1)]
     model = sentencepiece_tokens.Model(pieces)
