@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackpulse.llm import domain_scores, host_rules, line_quality, merkle, mixing, secrets, sentencepiece_tokens, simhash, token_files, warc
+from stackpulse.llm import bit_plane_clusters, domain_scores, host_rules, line_quality, merkle, mixing, secrets
+from stackpulse.llm import sentencepiece_tokens, simhash, source_terms, token_counts, token_files, warc
 from stackpulse.llm.corpus import table
 from stackpulse.session import fresh_dir
 
@@ -109,3 +110,22 @@ def archive_derivatives(spark: SparkSession, folder: str) -> DataFrame:
         "header['WARC-Block-Digest'] as digest",
         "content",
     )
+
+
+#: Tokens that a training sequence has room for.
+SEQUENCE_TOKENS = 4096
+
+
+def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for one sequence."""
+    return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), SEQUENCE_TOKENS)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and which terms each one overuses."""
+    return source_terms.divergence(table(spark, folder, "documents"), least_docs=30, most=50)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest of 40 centroids of every embedding, after five rounds of exact k-means."""
+    return bit_plane_clusters.cluster(table(spark, folder, "embeddings"), k=40, rounds=5, scale=256, seed=2)
