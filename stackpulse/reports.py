@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stackpulse.operators import delivery, fleetwide, history, processes, topics, verdicts, versions
+from stackpulse.operators import availability, delivery, fleetwide, history, processes, topics, verdicts, versions
 from stackpulse.plans.fleet import Fleet
 
 
@@ -246,6 +246,18 @@ def topic_listing_agreement(spark: SparkSession, root: str) -> DataFrame:
     return topics.topic_listing_agreement(_fleet(spark, root))
 
 
+def cluster_outages(spark: SparkSession, root: str) -> DataFrame:
+    return availability.cluster_outages(_fleet(spark, root))
+
+
+def upgrade_impact(spark: SparkSession, root: str) -> DataFrame:
+    return availability.upgrade_impact(_fleet(spark, root))
+
+
+def outages_by_version(spark: SparkSession, root: str) -> DataFrame:
+    return availability.outages_by_version(_fleet(spark, root))
+
+
 def probe_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return delivery.probe_latency_quantiles(_fleet(spark, root))
 
@@ -314,3 +326,9 @@ def status_history_scd(spark: SparkSession, root: str) -> DataFrame:
     from stackpulse import jobs
 
     return jobs.merge_status_history(_store(spark, root, "status-history"), *_raw(spark, root))
+
+
+def daily_failure_digest(spark: SparkSession, root: str) -> DataFrame:
+    from stackpulse import jobs
+
+    return jobs.daily_failure_digest(_store(spark, root, "failure-digest"), *_raw(spark, root))

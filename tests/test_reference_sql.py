@@ -3,7 +3,7 @@
 import pytest
 
 from stackpulse import reports
-from stackpulse.operators import delivery, fleetwide, history, processes, topics, verdicts, versions
+from stackpulse.operators import availability, delivery, fleetwide, history, processes, topics, verdicts, versions
 from tests.reference import assert_same
 
 CASES = {
@@ -53,6 +53,9 @@ CASES = {
     "topic_catalog": topics.TOPIC_CATALOG_SQL,
     "topic_changes": topics.TOPIC_CHANGES_SQL,
     "topic_divergence": topics.TOPIC_DIVERGENCE_SQL,
+    "cluster_outages": availability.CLUSTER_OUTAGES_SQL,
+    "upgrade_impact": availability.UPGRADE_IMPACT_SQL,
+    "outages_by_version": availability.OUTAGES_BY_VERSION_SQL,
     "version_inventory": versions.VERSION_INVENTORY_SQL,
     "version_drift": versions.VERSION_DRIFT_SQL,
     "version_changes": versions.VERSION_CHANGES_SQL,
