@@ -3,7 +3,7 @@ daemon placement, role checks and ZooKeeper quorum."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackpulse.functions import checks as C
@@ -72,10 +72,10 @@ def unexpected_jvms(fleet: Fleet) -> DataFrame:
     )
 
 
-def daemon_restarts(fleet: Fleet) -> DataFrame:
-    """A daemon restart is a change of pid between consecutive runs of a host that
-    list the daemon; runs without it are skipped, so downtime counts once."""
-    sightings = (
+def daemon_sightings(fleet: Fleet) -> DataFrame:
+    """``host_id, process, run_id, run_ts, pid`` of each run that lists a stack daemon
+    (the smallest pid, if it lists several)."""
+    return (
         fleet.process_lines.where(
             F.col("process").isin(*C.STACK_DAEMONS)
             & F.col("pid").isNotNull()
@@ -84,8 +84,13 @@ def daemon_restarts(fleet: Fleet) -> DataFrame:
         .groupBy("host_id", "process", "run_id", "run_ts")
         .agg(F.min("pid").alias("pid"))
     )
+
+
+def daemon_restarts(fleet: Fleet) -> DataFrame:
+    """A daemon restart is a change of pid between consecutive runs of a host that
+    list the daemon; runs without it are skipped, so downtime counts once."""
     seq = ordered_scan(
-        sightings, ["host_id", "process"], ["run_ts", "run_id"], by_day(), lags=["pid"]
+        daemon_sightings(fleet), ["host_id", "process"], ["run_ts", "run_id"], by_day(), lags=["pid"]
     )
     return seq.where(F.col("prev_pid").isNotNull() & (F.col("prev_pid") != F.col("pid"))).select(
         "host_id",
@@ -149,6 +154,33 @@ def role_mismatch(fleet: Fleet) -> DataFrame:
     return missing.select(*cols).unionByName(extra.select(*cols))
 
 
+def reimage_regressions(fleet: Fleet) -> DataFrame:
+    """What a machine lost when it was re-imaged: tools and stack daemons in the latest run
+    of its old installation that the latest run of the new one lacks.
+
+    Installations of one machine share its hostname; a retired one was replaced by the next.
+    """
+    order = Window.partitionBy("hostname").orderBy("registered_ts", "host_id")
+    machines = fleet.hosts.select("hostname", F.col("host_id").alias("old_host_id"), "retired_ts", F.lead("host_id").over(order).alias("new_host_id"))
+    reimaged = machines.where("retired_ts is not null and new_host_id is not null").drop("retired_ts")
+    flags = {"java": "java_ok", **{t: f"{t}_found" for t in C.TOOLS if t != "java"}}
+    tools = F.array_compact(F.array(*[F.when(F.col(flag), F.lit(tool)) for tool, flag in flags.items()]))
+    listed = _present_daemons(fleet).groupBy("run_id").agg(F.collect_set("process").alias("_daemons"))
+    latest = fleet.latest_runs.select("host_id", "run_id", "run_ts", tools.alias("tool")).join(listed, "run_id", "left")
+    latest = latest.withColumn("process", F.coalesce("_daemons", F.array().cast("array<string>")))
+
+    def run_of(side: str) -> DataFrame:
+        return latest.select(*[F.col(c).alias(f"{side}_{c}") for c in ("host_id", "run_ts", "tool", "process")])
+
+    both = reimaged.join(run_of("old"), "old_host_id").join(run_of("new"), "new_host_id")
+
+    def lost(kind: str) -> F.Column:
+        gone = F.array_except(f"old_{kind}", f"new_{kind}")
+        return F.transform(gone, lambda name: F.struct(F.lit(kind).alias("kind"), name.alias("name")))
+
+    return both.select("old_host_id", "new_host_id", F.inline(F.concat(lost("tool"), lost("process"))), "hostname", F.col("old_run_ts").alias("last_seen_ts"))
+
+
 def zookeeper_quorum(fleet: Fleet) -> DataFrame:
     """Per cluster and hour: ensemble size, ensemble members seen, members whose
     latest run in the hour lists QuorumPeerMain, and whether a majority held."""
@@ -291,3 +323,22 @@ SELECT h.cluster_id, h.hour_start, max(e.ensemble)::INTEGER AS ensemble, count(*
 FROM hourly h JOIN ensemble e ON h.cluster_id = e.cluster_id
 GROUP BY 1, 2
 """
+
+REIMAGE_REGRESSIONS_SQL = FLEET_SQL + "," + _LATEST_SQL + """,
+pair AS (
+  SELECT * FROM (SELECT hostname, host_id AS old_host_id, retired_ts,
+                        lead(host_id) OVER (PARTITION BY hostname ORDER BY registered_ts, host_id) AS new_host_id FROM hosts)
+  WHERE retired_ts IS NOT NULL AND new_host_id IS NOT NULL
+),
+thing AS (
+  SELECT host_id, 'tool' AS kind, unnest(['java', 'hadoop', 'sqoop', 'flume', 'kafka']) AS name,
+         unnest([java_ok, hadoop_found, sqoop_found, flume_found, kafka_found]) AS there FROM latest
+  UNION ALL
+  SELECT DISTINCT l.host_id, 'process', p.process, true FROM latest l JOIN procs p ON p.run_id = l.run_id
+  WHERE p.process IN ('NameNode', 'DataNode', 'SecondaryNameNode', 'QuorumPeerMain', 'Kafka')
+)
+SELECT p.old_host_id, p.new_host_id, t.kind, t.name, p.hostname, o.run_ts AS last_seen_ts
+FROM pair p JOIN latest o ON o.host_id = p.old_host_id JOIN latest n ON n.host_id = p.new_host_id
+JOIN thing t ON t.host_id = p.old_host_id AND t.there
+WHERE NOT EXISTS (SELECT 1 FROM thing x WHERE x.host_id = p.new_host_id AND x.kind = t.kind AND x.name = t.name AND x.there)
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackpulse.plans.fleet import FACT_COLUMNS, FLEET_SQL, latest_per_key, verdicts
-from stackpulse.plans.store import CLOCK_SLACK, RECEIVED_DATE, FleetStore
+from stackpulse.plans.store import CLOCK_SLACK, RECEIVED_DATE, FleetStore, overwrite_days
 
 DIGEST_COLUMNS = ("day", "host_id", "item", "cluster_id", "change", "failing_since")
 
@@ -80,14 +80,6 @@ def _changes(states: DataFrame) -> DataFrame:
     return pairs.select("day", "host_id", F.inline(F.concat(now, over)))
 
 
-def _overwrite_days(store: FleetStore, rows: DataFrame, table: str, days: list[dt.date]) -> None:
-    """Replace the partitions of ``days``. A day without rows gets one without a host, so
-    that what stood there is replaced too."""
-    marks = store.spark.createDataFrame([(d,) for d in days], "day date")
-    rows = rows.unionByName(marks, allowMissingColumns=True)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(store.path(table))
-
-
 def _stored(store: FleetStore, table: str) -> DataFrame | None:
     rows = store._read(table)
     return None if rows is None else rows.where(F.col("host_id").isNotNull())
@@ -95,22 +87,18 @@ def _stored(store: FleetStore, table: str) -> DataFrame | None:
 
 def merge_failure_digest(store: FleetStore, received_dates: list[dt.date]) -> None:
     """Bring the digest up to date with the runs received on ``received_dates``."""
-    if not received_dates:
-        return
-    touched = store.runs_of(received_dates).select(F.to_date("run_ts").alias("day")).distinct().collect()
-    # A header that comes after its probes can move a run past midnight, from either side.
-    near = {row.day + dt.timedelta(days=k) for row in touched for k in (-1, 0, 1)}
+    near = store.days_near(received_dates)
     if not near:
         return
-    first = min(near)
+    first = near[0]
     runs = store.read("runs").where(
-        (F.col(RECEIVED_DATE) >= F.lit(first - CLOCK_SLACK)) & F.to_date("run_ts").isin(sorted(near)) & F.col("host_id").isNotNull()
+        (F.col(RECEIVED_DATE) >= F.lit(first - CLOCK_SLACK)) & F.to_date("run_ts").isin(near) & F.col("host_id").isNotNull()
     )
     states = _day_states(runs)
-    last = max(row.day for row in touched)
+    last = first
     stored = _stored(store, "host_states")
     if stored is not None:
-        later = stored.where((F.col("day") > F.lit(first)) & ~F.col("day").isin(sorted(near)) & (F.col("state_day") == F.col("day")))
+        later = stored.where((F.col("day") > F.lit(first)) & ~F.col("day").isin(near) & (F.col("state_day") == F.col("day")))
         own_day = F.transform("failing", lambda f: F.struct(f["item"].alias("item"), F.col("day").alias("since")))
         states = states.unionByName(later.select("host_id", "day", "shown", own_day.cast(_FAILING).alias("failing")))
         bounds = stored.agg(F.max(F.when(F.col("day") < F.lit(first), F.col("day"))).alias("before"), F.max("day").alias("last")).first()
@@ -125,11 +113,11 @@ def merge_failure_digest(store: FleetStore, received_dates: list[dt.date]) -> No
     start = F.greatest("day", F.lit(first))
     spans = states.withColumn("_until", until).where(F.col("_until") >= start)
     held = spans.select("host_id", F.col("day").alias("state_day"), "shown", "failing", F.explode(F.sequence(start, "_until")).alias("day"))
-    _overwrite_days(store, held, "host_states", days)
+    overwrite_days(store, held, "host_states", days)
 
     clusters = store.hosts.select("host_id", "cluster_id")
     digest = _changes(states).where(F.col("day") >= F.lit(first)).join(clusters, "host_id", "left")
-    _overwrite_days(store, digest, "failure_digest", days)
+    overwrite_days(store, digest, "failure_digest", days)
 
 
 def failure_digest(store: FleetStore) -> DataFrame:

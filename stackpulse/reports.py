@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stackpulse.operators import availability, delivery, fleetwide, history, processes, topics, verdicts, versions
+from stackpulse.operators import availability, delivery, fleetwide, history, processes, topics, trends, verdicts, versions
 from stackpulse.plans.fleet import Fleet
 
 
@@ -258,6 +258,22 @@ def outages_by_version(spark: SparkSession, root: str) -> DataFrame:
     return availability.outages_by_version(_fleet(spark, root))
 
 
+def daemon_survival(spark: SparkSession, root: str) -> DataFrame:
+    return trends.daemon_survival(_fleet(spark, root))
+
+
+def failure_precursors(spark: SparkSession, root: str) -> DataFrame:
+    return trends.failure_precursors(_fleet(spark, root))
+
+
+def latency_shift_points(spark: SparkSession, root: str) -> DataFrame:
+    return trends.latency_shift_points(_fleet(spark, root))
+
+
+def reimage_regressions(spark: SparkSession, root: str) -> DataFrame:
+    return processes.reimage_regressions(_fleet(spark, root))
+
+
 def probe_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return delivery.probe_latency_quantiles(_fleet(spark, root))
 
@@ -332,3 +348,9 @@ def daily_failure_digest(spark: SparkSession, root: str) -> DataFrame:
     from stackpulse import jobs
 
     return jobs.daily_failure_digest(_store(spark, root, "failure-digest"), *_raw(spark, root))
+
+
+def active_hosts_rollup(spark: SparkSession, root: str) -> DataFrame:
+    from stackpulse import jobs
+
+    return jobs.active_hosts_rollup(_store(spark, root, "active-hosts"), *_raw(spark, root))

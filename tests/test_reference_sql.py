@@ -3,7 +3,7 @@
 import pytest
 
 from stackpulse import reports
-from stackpulse.operators import availability, delivery, fleetwide, history, processes, topics, verdicts, versions
+from stackpulse.operators import availability, delivery, fleetwide, history, processes, topics, trends, verdicts, versions
 from tests.reference import assert_same
 
 CASES = {
@@ -56,6 +56,10 @@ CASES = {
     "cluster_outages": availability.CLUSTER_OUTAGES_SQL,
     "upgrade_impact": availability.UPGRADE_IMPACT_SQL,
     "outages_by_version": availability.OUTAGES_BY_VERSION_SQL,
+    "daemon_survival": trends.DAEMON_SURVIVAL_SQL,
+    "failure_precursors": trends.FAILURE_PRECURSORS_SQL,
+    "latency_shift_points": trends.LATENCY_SHIFT_POINTS_SQL,
+    "reimage_regressions": processes.REIMAGE_REGRESSIONS_SQL,
     "version_inventory": versions.VERSION_INVENTORY_SQL,
     "version_drift": versions.VERSION_DRIFT_SQL,
     "version_changes": versions.VERSION_CHANGES_SQL,
