@@ -154,6 +154,29 @@ def test_a_bad_host_loses_its_documents(spark):
     assert all(verdicts[1000 + i].kept for i in range(2000))
 
 
+def test_hosts_decide_on_soft_rules(spark):
+    good = " ".join(f"word{i}" for i in range(40))
+    noisy = good + "".join(f" {i}###" for i in range(20))  # breaks the rule on symbols only
+    share = {"calm": 2, "usual": 10, "noisy": 40, "few": 50}  # percent of noisy documents
+    size = {"calm": 400, "usual": 300, "noisy": 200, "few": 2}
+    rows = [(i, noisy if 100 * i < share[host] * n else good, host) for host, n in size.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # Shrunk rates by the method of moments, written out.
+    n = np.array([size[h] for h in share], float)
+    x = np.array([sum(t == noisy for _, t, host in rows if host == h) for h in share], float)
+    mean = x.sum() / n.sum()
+    noise = mean * (1 - mean)
+    between = ((n * (x / n - mean) ** 2).sum() - (len(n) - 1) * noise) / (n.sum() - (n**2).sum() / n.sum())
+    weight = max(noise / between - 1, 0)
+    failures = docs.selectExpr("source as host", "text like '%#%' as symbols")
+    found = {r.host: r for r in host_rules.host_rates(failures, ["symbols"]).collect()}
+    assert [found[h].symbols_rate for h in share] == pytest.approx((x + weight * mean) / (n + weight))
+    kept = {(r.host, r.n_symbols > 0): r.kept for r in host_rules.judge(docs).collect()}
+    strict = {h for h in share if found[h].symbols_rate > mean}
+    assert "noisy" in strict and not strict & {"calm", "usual"}
+    assert kept == {(h, symbols): not (symbols and h in strict) for h in share for symbols in (True, False)}
+
+
 def test_elias_fano_selects_every_value():
     for values in ([], [0], [0, 0, 5], np.cumsum(np.random.default_rng(1).integers(0, 900, 3000))):
         coded = EliasFano.from_bytes(EliasFano.encode(np.array(values, dtype=np.int64)).to_bytes())
