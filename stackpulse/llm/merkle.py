@@ -1,10 +1,15 @@
-"""Document fingerprints as Merkle trees over paragraphs and sections.
+"""Document fingerprints as Merkle trees over sections, paragraphs and pieces.
 
 A text's lines are its paragraphs, and a run of paragraphs is a section. A section ends
 at an empty line or after a paragraph whose hash says so (one in eight), which depends on
 that paragraph alone: inserting text elsewhere moves no later section border. Each node's
-hash covers the hashes below it. Equal roots mean equal texts. For different texts, only
+hash covers what is below it. Equal roots mean equal texts. For different texts, only
 branches whose hashes differ are followed down, and the paragraphs reached are the edits.
+
+Pieces are the lowest level: a paragraph is cut wherever the bytes around say so (one place
+in two), and a piece's hash covers the ``WINDOW`` bytes up to its end. An edit thus changes
+the pieces it touches and those right behind it, wherever in the paragraph it is. Two trees
+are compared by hashes and sizes alone, without the texts.
 """
 
 from __future__ import annotations
@@ -14,48 +19,86 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from stackpulse.llm.corpus import id_and_text, slices, text_key
 
-#: Words of a piece, the smallest unit that two changed paragraphs are compared by.
-PIECE_WORDS = 2
-#: Paragraphs up to this many characters are compared by pieces of three characters.
-SHORT = 40
+#: Bytes that a piece's hash covers.
+WINDOW = 12
 #: One paragraph hash in so many ends a section.
 SECTION_ODDS = 8
 
 
 @dataclass
 class Tree:
-    """Hashes of one text. ``sections`` holds (hash, characters, first paragraph, end)."""
+    """Hashes of one text and the sizes of its parts in bytes. ``sections`` holds (hash,
+    first paragraph, end); paragraph *i* has the pieces from ``first_piece[i]`` on."""
 
     text: str
-    paragraphs: list[str]
-    hashes: list[bytes]
-    sections: list[tuple[bytes, int, int, int]]
     root: str
+    sections: list[tuple[bytes, int, int]]
+    hashes: list[bytes]
+    sizes: np.ndarray
+    first_piece: np.ndarray
+    piece_hashes: np.ndarray
+    piece_sizes: np.ndarray
+
+    def pieces(self, paragraphs: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct hashes of the pieces of some paragraphs, and the bytes under each."""
+        if not paragraphs:
+            return self.piece_hashes[:0], self.piece_sizes[:0]
+        chosen = np.concatenate([np.arange(self.first_piece[i], self.first_piece[i + 1]) for i in paragraphs])
+        hashes, places = np.unique(self.piece_hashes[chosen], return_inverse=True)
+        return hashes, np.bincount(places, self.piece_sizes[chosen], len(hashes))
 
 
 def _hash(data: bytes) -> bytes:
     return hashlib.blake2b(data, digest_size=16).digest()
 
 
+def _pieces(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each piece of a text, and where it ends."""
+    # Odd multipliers spread each byte over the whole word; sums then depend on the order.
+    padded = np.frombuffer(bytes(WINDOW) + data, np.uint8).astype(np.uint64)
+    n = len(data)
+    spread = np.zeros(n + WINDOW - 3, np.uint64)
+    for i, factor in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)):
+        spread += padded[3 - i : n + WINDOW - i] * np.uint64(factor)
+    spread ^= spread >> np.uint64(29)
+    last = spread[WINDOW - 3 :]  # covers the four bytes up to each place
+    hashes = last.copy()
+    for back in range(4, WINDOW, 4):
+        hashes += spread[WINDOW - 3 - back : n + WINDOW - 3 - back] * np.uint64(0x9FB21C651E98DF25 + 2 * back)
+    cut = (last * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(63) == 0
+    cut |= padded[WINDOW:] == ord("\n")
+    cut[-1:] = True
+    ends = np.flatnonzero(cut)
+    return hashes[ends], ends + 1
+
+
 def tree(text: str) -> Tree:
     """Build the tree of one text."""
-    paragraphs = text.split("\n")
-    hashes = [xxh3_128_digest(p.encode("utf-8", "surrogatepass")) for p in paragraphs]
+    data = text.encode("utf-8", "surrogatepass")
+    *lines, last = data.split(b"\n")
+    paragraphs = [*(line + b"\n" for line in lines), last]
+    hashes = [xxh3_128_digest(p) for p in paragraphs]
     sections, start = [], 0
     for i, (paragraph, own) in enumerate(zip(paragraphs, hashes), 1):
-        if i == len(paragraphs) or not paragraph or own[0] % SECTION_ODDS == 0:
-            sections.append((_hash(b"".join(hashes[start:i])), sum(map(len, paragraphs[start:i])), start, i))
+        if i == len(paragraphs) or len(paragraph) < 2 or own[0] % SECTION_ODDS == 0:
+            sections.append((_hash(b"".join(hashes[start:i])), start, i))
             start = i
-    return Tree(text, paragraphs, hashes, sections, _hash(b"".join(s[0] for s in sections)).hex())
+    borders = np.cumsum([0, *map(len, paragraphs)])
+    piece_hashes, ends = _pieces(data)
+    # Of a longer piece, only what its hash covers can be in common with another text.
+    piece_sizes = np.minimum(np.diff(ends, prepend=0), WINDOW)
+    root = _hash(b"".join(s[0] for s in sections)).hex()
+    return Tree(text, root, sections, hashes, np.diff(borders), np.searchsorted(ends, borders, "right"), piece_hashes, piece_sizes)
 
 
 def _unmatched(a: list, b: list, key) -> tuple[list, list]:
@@ -79,40 +122,25 @@ def edited_paragraphs(a: Tree, b: Tree) -> tuple[list[int], list[int]]:
     if a.root == b.root:
         return [], []
     ours, theirs = _unmatched(a.sections, b.sections, lambda s: s[0])
-    ours = [(a.hashes[i], i) for s in ours for i in range(s[2], s[3])]
-    theirs = [(b.hashes[i], i) for s in theirs for i in range(s[2], s[3])]
+    ours = [(a.hashes[i], i) for s in ours for i in range(s[1], s[2])]
+    theirs = [(b.hashes[i], i) for s in theirs for i in range(s[1], s[2])]
     ours, theirs = _unmatched(ours, theirs, lambda p: p[0])
     return [i for _, i in ours], [i for _, i in theirs]
 
 
-def _pieces(paragraphs: list[str]) -> Counter:
-    """Characters by piece: runs of ``PIECE_WORDS`` words, counted from a paragraph's start."""
-    found: Counter = Counter()
-    for paragraph in paragraphs:
-        if len(paragraph) <= SHORT:
-            pieces = [paragraph[i : i + 3] for i in range(0, len(paragraph), 3)]
-        else:
-            words = paragraph.split(" ")
-            pieces = [" ".join(words[i : i + PIECE_WORDS]) for i in range(0, len(words), PIECE_WORDS)]
-        for piece in pieces:
-            found[piece] += len(piece)
-    return found
-
-
 def likeness(a: Tree, b: Tree) -> float:
-    """Share of the two texts' characters that they have in common, from 0 to 1.
+    """Share of the two texts' bytes that they have in common, from 0 to 1.
 
     Branches with equal hashes count in full; inside edited paragraphs equal pieces do.
     """
     if a.root == b.root:
         return 1.0
-    total = sum(s[1] for s in a.sections) + sum(s[1] for s in b.sections)
-    if not total:
-        return 0.0
+    total = int(a.sizes.sum() + b.sizes.sum())
     ours, theirs = edited_paragraphs(a, b)
-    ours, theirs = [a.paragraphs[i] for i in ours], [b.paragraphs[i] for i in theirs]
-    same = total - sum(map(len, ours)) - sum(map(len, theirs)) + 2 * (_pieces(ours) & _pieces(theirs)).total()
-    return same / total
+    apart = int(a.sizes[ours].sum() + b.sizes[theirs].sum())
+    (hashes, sizes), (others, other_sizes) = a.pieces(ours), b.pieces(theirs)
+    _, i, j = np.intersect1d(hashes, others, assume_unique=True, return_indices=True)
+    return float(total - apart + 2 * np.minimum(sizes[i], other_sizes[j]).sum()) / total
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from difflib import SequenceMatcher
 
 import numpy as np
 import pytest
@@ -99,6 +100,24 @@ def test_merkle_trees_tell_edits_apart(docs):
     assert merkle.edit_sensitivity(docs).count() == len(made_up_rows())
 
 
+def test_likeness_is_the_share_in_common():
+    long, rng = " ".join(random.Random(2).choices(WORDS, k=200)), random.Random(8)
+    for place in (0, 400, len(long)):
+        assert merkle.likeness(merkle.tree(long), merkle.tree(long[:place] + " inserted " + long[place:])) > 0.95
+    assert merkle.likeness(merkle.tree("a text of forty-three characters or thereby"), merkle.tree("a text of forty-three characters or the")) > 0.8
+    for _ in range(40):  # against the longest matching blocks of both texts
+        a = [" ".join(rng.choices(WORDS, k=rng.randint(5, 60))) for _ in range(rng.randint(1, 6))]
+        b = [p if rng.random() < 0.5 else p[rng.randint(0, len(p)) :] + " new words " * rng.randint(0, 3) for p in a]
+        a, b = "\n".join(a), "\n".join(b)
+        blocks = [m.size for m in SequenceMatcher(None, a, b, False).get_matching_blocks()]
+        # Up to a window is lost at the start of each block, and short blocks are chance.
+        least, most = (2 * sum(max(0, n - lost) for n in blocks) / (len(a) + len(b)) for lost in (merkle.WINDOW + 4, 0))
+        assert least - 0.02 <= merkle.likeness(merkle.tree(a), merkle.tree(b)) <= most + 0.02
+    odd = ["", "\n", "\n\n", "a", "a\n", "aaaa" * 99, "aaaa" * 50, "é", "東京" * 9]
+    trees = [merkle.tree(t) for t in odd]
+    assert all((merkle.likeness(a, b) == 1) == (s == t) and 0 <= merkle.likeness(a, b) <= 1 for s, a in zip(odd, trees) for t, b in zip(odd, trees))
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.copies(docs).collect()
     assert len(rows) == len(made_up_rows()) and all(0 <= r.copies <= 2 for r in rows)
