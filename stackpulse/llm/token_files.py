@@ -7,9 +7,10 @@ can map the id array and find any document by select, without a table of 64-bit
 
 Layout of a shard, little-endian::
 
-    header   magic "TOKSHARD", place (partition, number in partition), documents,
-             documents without an id, ids, bytes per id, bytes of the boundaries
-    doc ids  int64 each, ascending; documents without an id come first and have 0
+    header   magic "TOKSHARD", place (partition, number in partition), documents without an
+             id, ids, bytes per id, smallest document id, bytes of the two sequences below
+    doc ids  Elias-Fano: how far each document's id is above the smallest, ascending;
+             documents without an id come first and count as the smallest
     bounds   Elias-Fano: where each document ends in this shard's id array
     ids      the id array
 
@@ -22,8 +23,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -34,12 +37,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stackpulse.llm.chunks import ChunkEncoder, joined_ids
+from stackpulse.llm.chunks import joined_ids
 from stackpulse.llm.corpus import id_and_text, slices, text_key
 from stackpulse.llm.elias_fano import EliasFano
 
 MAGIC = b"TOKSHARD"
-HEADER = struct.Struct("<8sIIQQQIQ")
+HEADER = struct.Struct("<8sIIQQIqQQ")
 #: Ids of a shard after which the next document starts a new one.
 SHARD_IDS = 4_000_000
 
@@ -55,18 +58,22 @@ class Shard:
     ids: np.ndarray
 
     def to_bytes(self) -> bytes:
-        ends = self.ends.to_bytes()
-        head = HEADER.pack(MAGIC, *self.place, len(self.doc_ids), self.without_id, len(self.ids), self.ids.itemsize, len(ends))
-        return b"".join([head, self.doc_ids.astype("<i8").tobytes(), ends, self.ids.tobytes()])
+        known = self.doc_ids[self.without_id :]
+        least = int(known[0]) if len(known) else 0
+        above = np.where(np.arange(len(self.doc_ids)) < self.without_id, 0, self.doc_ids.astype(np.uint64) - np.uint64(least % (1 << 64)))
+        parts = EliasFano.encode(above).to_bytes(), self.ends.to_bytes()
+        head = HEADER.pack(MAGIC, *self.place, self.without_id, len(self.ids), self.ids.itemsize, least, *map(len, parts))
+        return b"".join([head, *parts, self.ids.tobytes()])
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Shard:
-        magic, part, number, docs, without_id, n, width, bounds = HEADER.unpack_from(data)
+        magic, part, number, without_id, n, width, least, names, bounds = HEADER.unpack_from(data)
         if magic != MAGIC:
             raise ValueError("not a token shard")
-        at = HEADER.size + 8 * docs
+        at = HEADER.size + names
+        doc_ids = EliasFano.from_bytes(data[HEADER.size : at]).values() + np.int64(least)
         ids = np.frombuffer(data, f"<u{width}", n, at + bounds)
-        return cls((part, number), np.frombuffer(data, "<i8", docs, HEADER.size), without_id, EliasFano.from_bytes(data[at : at + bounds]), ids)
+        return cls((part, number), doc_ids, without_id, EliasFano.from_bytes(data[at : at + bounds]), ids)
 
     def document(self, i: int) -> np.ndarray:
         """Ids of the i-th document of the shard."""
@@ -75,17 +82,101 @@ class Shard:
 
 def shard_counts(head: bytes) -> tuple[int, int, int]:
     """Place and number of ids, from the first bytes of a shard."""
-    _, part, number, _, _, ids, _, _ = HEADER.unpack_from(head)
+    _, part, number, _, ids, *_ = HEADER.unpack_from(head)
     return part, number, ids
 
 
+class Slots(dict):
+    """Ids by word. A word asked for the first time gets an empty slot, to be filled later."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> bytearray:
+        self.new.append(word)
+        slot = self[word] = bytearray()
+        return slot
+
+
+class WordEncoder:
+    """Ids of whole texts by a byte-level tokenizer, as little-endian unsigned 32-bit integers.
+
+    Such a tokenizer cuts a text into units (words with the space before them, numbers, runs
+    of marks) and splits each unit apart from the others. So the ids of a text are those of
+    its space-separated chunks, and a chunk seen before costs one look-up. New chunks of
+    plain units go straight to the tokenizer's model, which takes a quarter of the time of
+    letting the tokenizer find the units. Texts with other chunks (several spaces in a row,
+    special tokens) are encoded whole.
+
+    keep: chunks remembered at most. Beyond that the half seen last is forgotten, as common
+    words come early; this costs time but never changes a result.
+    """
+
+    LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+    MARKS = r"!-&(-/:-@\[-`{-~"  # an apostrophe can begin a unit inside a word
+    UNIT = re.compile(f" ?[{LETTERS}]+| ?[0-9]+| ?[{MARKS}]+|\n")
+    PLAIN = re.compile(f" ?[{LETTERS}0-9{MARKS}]+(?:\n[{LETTERS}0-9{MARKS}]+)*")
+
+    def __init__(self, tokenizer, special: list[str], keep: int = 400_000) -> None:
+        self.tokenizer, self.special, self.keep = tokenizer, special, keep
+        self.first, self.rest = Slots(), Slots()
+        # The model sees every byte as a character of its own; the tokenizer says which.
+        plain = re.findall(f"[ \n0-9{self.LETTERS}{self.MARKS}]", "".join(map(chr, range(0x250))))
+        units = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in plain}
+        tokenize, space = tokenizer.model.tokenize, units[ord(" ")]
+
+        @lru_cache(1 << 15)
+        def unit_ids(unit: str) -> bytes:
+            # Of the ASCII characters in words, only the space has another name.
+            named = unit.replace(" ", space) if unit.isascii() and unit != "\n" else unit.translate(units)
+            return array("I", [token.id for token in tokenize(named)]).tobytes()
+
+        self.unit_ids = unit_ids
+
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _fill(self, slots: Slots, lead: str) -> None:
+        """Encode the new chunks; those that can't stand alone keep their empty slot."""
+        other = []
+        for chunk in slots.new:
+            if self.PLAIN.fullmatch(chunk):
+                slots[chunk][:] = b"".join(map(self.unit_ids, self.UNIT.findall(lead + chunk)))
+            elif chunk and chunk == chunk.strip():
+                other.append(chunk)
+        for chunk, ids in zip(other, joined_ids(self._whole([lead + chunk for chunk in other]))):
+            slots[chunk][:] = ids
+        slots.new = []
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        for slots in (self.first, self.rest):
+            if len(slots) > self.keep:
+                for chunk in list(slots)[self.keep // 2 :]:
+                    del slots[chunk]
+        ids = []
+        for text in texts:
+            if any(token in text for token in self.special):
+                ids.append([b""])
+                continue
+            head, space, tail = text.partition(" ")
+            ids.append([self.first[head], *map(self.rest.__getitem__, tail.split(" ") if space else ())])
+        self._fill(self.first, "")
+        self._fill(self.rest, " ")
+        whole = [i for i, slots in enumerate(ids) if not all(slots)]
+        out = [b"".join(slots) for slots in ids]
+        for i, found in zip(whole, joined_ids(self._whole([texts[i] for i in whole]))):
+            out[i] = found
+        return out
+
+
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     """Ids of whole texts by a ``tokenizers`` file's content, without special tokens.
 
     A Python worker keeps its encoder, with the words it has learned, between tasks.
-    Byte-level tokenizers without a normalizer are applied chunk by chunk (`chunks`);
-    for all others each text is encoded whole.
+    Byte-level tokenizers without a normalizer are applied word by word; for all others each
+    text is encoded whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
     from tokenizers import Tokenizer
@@ -93,15 +184,13 @@ def text_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     spec = json.loads(tokenizer_json)
     special = [t["content"] for t in spec.get("added_tokens") or []]
-    splits = (spec.get("pre_tokenizer") or {}).get("type") == "ByteLevel" and not spec.get("normalizer")
+    units = spec.get("pre_tokenizer") or {}
+    splits = units.get("type") == "ByteLevel" and units.get("use_regex", True) and not units.get("add_prefix_space") and not spec.get("normalizer")
 
     def encode_many(texts: list[str]) -> list[bytes]:
         return joined_ids([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
-    def safe(chunk: str) -> bool:
-        return bool(chunk) and chunk == chunk.strip() and not any(s in chunk for s in special)
-
-    return ChunkEncoder(encode_many, " ", safe, keep=400_000) if splits else encode_many
+    return WordEncoder(tokenizer, special) if splits else encode_many
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 0, shard_ids: int = SHARD_IDS) -> None:

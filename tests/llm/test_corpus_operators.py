@@ -221,6 +221,30 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert ids == sorted(ids)
 
 
+def test_words_and_texts_get_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    data = tokenizer("byte_bpe_50k.json", "r")
+    letters = "".join(chr(c) for c in range(0x250) if chr(c).isalpha())
+    texts = [letters, *letters, "Hello, world. Été; naïve?! \u0250x don't we're x's. a.b ,c 1,2 ½a aª", "éa" * 40, " a  b\n c ", "<|endoftext|> a", ""]
+    texts += [" ".join(f" {c}a{c}, ł{c}." for c in letters)]
+    texts += ["a\n\nb c\n d", "x\ny. 5\n6, (7)\n", "it's 'tis ''s (a's) [b]{c}~`^_|\\ \x7f \r\n a\tb", "one  two", "<|endoftext|>", "x a<|endoftext|>b", " lead", "trail "]
+    ids = [np.array(Tokenizer.from_str(data).encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    encode = token_files.text_encoder(data)
+    assert encode(texts) == ids == encode(texts[::-1])[::-1]
+    forgetful = token_files.WordEncoder(Tokenizer.from_str(data), ["<|endoftext|>"], keep=5)
+    assert [forgetful([t])[0] for t in texts] == ids
+
+
+def test_shards_keep_any_document_ids():
+    for doc_ids, without_id in (([0, 0, -(2**63), -5, 3, 3, 2**63 - 1], 2), ([0], 1), ([10**12, 10**12 + 1], 0)):
+        ends = EliasFano.encode(np.arange(1, len(doc_ids) + 1))
+        shard = token_files.Shard((3, 4), np.array(doc_ids), without_id, ends, np.arange(len(doc_ids), dtype="<u2"))
+        back = token_files.Shard.from_bytes(shard.to_bytes() + b"\n")
+        assert back.doc_ids[without_id:].tolist() == doc_ids[without_id:] and len(back.doc_ids) == len(doc_ids)
+        assert back.without_id == without_id and back.document(0).tolist() == [0] and back.place == (3, 4)
+
+
 def test_pieces_equal_sentencepiece(docs):
     from sentencepiece import SentencePieceProcessor
 
