@@ -1,2 +1,3 @@
 """Operators for preparing large text corpora: near-duplicates, quality, secrets,
-mixing, tokens, fingerprints, language-model scores and web-archive derivatives."""
+mixing, tokens, fingerprints, language-model scores, web-archive derivatives, source
+comparison and clustering."""

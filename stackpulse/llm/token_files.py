@@ -118,7 +118,7 @@ class WordEncoder:
     UNIT = re.compile(f" ?[{LETTERS}]+| ?[0-9]+| ?[{MARKS}]+|\n")
     PLAIN = re.compile(f" ?[{LETTERS}0-9{MARKS}]+(?:\n[{LETTERS}0-9{MARKS}]+)*")
 
-    def __init__(self, tokenizer, special: list[str], keep: int = 400_000) -> None:
+    def __init__(self, tokenizer, special: list[str], keep: int = 550_000) -> None:
         self.tokenizer, self.special, self.keep = tokenizer, special, keep
         self.first, self.rest = Slots(), Slots()
         # The model sees every byte as a character of its own; the tokenizer says which.
