@@ -141,7 +141,9 @@ class WordEncoder:
         """Encode the new chunks; those that can't stand alone keep their empty slot."""
         other = []
         for chunk in slots.new:
-            if self.PLAIN.fullmatch(chunk):
+            if chunk.isascii() and chunk.isalpha():
+                slots[chunk][:] = self.unit_ids(lead + chunk)
+            elif self.PLAIN.fullmatch(chunk):
                 slots[chunk][:] = b"".join(map(self.unit_ids, self.UNIT.findall(lead + chunk)))
             elif chunk and chunk == chunk.strip():
                 other.append(chunk)
