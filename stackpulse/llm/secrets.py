@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from stackpulse.llm.corpus import id_and_text, let, text_key
 from stackpulse.llm.trigrams import query
 
-
 SPANS = "array<struct<start:int,place:int,end:int,kind:string>>"
+#: Characters of the blocks that a text is cut into for masking.
+BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ ASSIGN = Rule(
     least=6,
 )
 ACCESS = Rule("access", r"AKIA[A-Z0-9]+", least=20)
-HEX = Rule("hex", r"[0-9a-f]+", least=24)
+HEX = Rule("hex", r"[0-9a-f]{24,}")
 BASE_RULES = (ASSIGN, ACCESS, HEX)
 #: Further well-known credential formats.
 MORE_RULES = (
@@ -84,20 +85,26 @@ def candidates(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def _running(values: str, join: str) -> str:
+    """SQL for the running total of an array, where ``join`` makes one of ``a`` and ``b``.
+    Each pass joins every total with the one as far before it as it reaches, so the time
+    hardly grows faster than the array."""
+    joined = f"transform(done, (b, i) -> if(i < shiftleft(1, pass), b, {let('a', 'done[i - shiftleft(1, pass)]', join)}))"
+    return f"aggregate(sequence(0, char_length(bin(size({values}))) - 1), {values}, (done, pass) -> {joined})"
+
+
 def _matches(text: str, rule: Rule, place: int) -> str:
     """SQL for the spans of one rule: an array of ``start, place, end, kind`` in code points."""
     pattern = 'r"' + rule.pattern.replace('"', r"\x22") + '"'
     sizes = f"transform(regexp_extract_all({text}, {pattern}, 0), m -> char_length(m))"
     checked = f"transform(regexp_extract_all({text}, {pattern}, {rule.group}), m -> char_length(m))" if rule.group else "sizes"
     gaps = f"transform(split({text}, {pattern}, -1), gap -> char_length(gap))"
-    # A match starts after all gaps and matches before it.
-    start = "done.at + gaps[done.i]"
-    span = f"struct({start} as start, {place} as place, {start} + size as end, '{rule.kind}' as kind)"
-    found = f"if(checked[done.i] >= {rule.least}, array_append(done.found, {span}), done.found)"
-    step = f"struct({start} + size as at, done.i + 1 as i, {found} as found)"
-    first = f"struct(0 as at, 0 as i, cast(array() as {SPANS}) as found)"
-    spans = f"aggregate(sizes, {first}, (done, size) -> {step}, done -> done.found)"
-    return let("sizes", sizes, f"if(size(sizes) = 0, cast(array() as {SPANS}), {let('gaps', gaps, let('checked', checked, spans))})")
+    # A match ends after all gaps and matches up to it.
+    steps = f"zip_with(sizes, slice({gaps}, 1, size(sizes)), (size, gap) -> size + gap)"
+    span = f"struct(ends[i] - sizes[i] as start, {place} as place, ends[i] as end, '{rule.kind}' as kind)"
+    long_enough = let("checked", checked, f"filter(sequence(0, size(sizes) - 1), i -> checked[i] >= {rule.least})")
+    spans = let("steps", steps, let("ends", _running("steps", "a + b"), f"transform({long_enough}, i -> {span})"))
+    return let("sizes", sizes, f"if(size(sizes) = 0, cast(array() as {SPANS}), {spans})")
 
 
 def _scanned(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -138,17 +145,26 @@ def span_list(spans: str) -> str:
     return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
 
+def _between(start: str, end: str) -> str:
+    """SQL for the characters from ``start`` to ``end`` of a text cut into ``blocks``, which
+    saves counting from the start of the text."""
+    cut = f"slice(blocks, start div {BLOCK} + 1, end div {BLOCK} - start div {BLOCK} + 1)"
+    return let("start", f"cast({start} as int)", let("end", end, f"substring(array_join({cut}, ''), start % {BLOCK} + 1, end - start)"))
+
+
 def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + MORE_RULES, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping spans share one.
 
     Other columns stay as they are, but ``n_chars``, if there is one, follows the text.
     """
-    before = "substring(row.text, done.at + 1, span.start - done.at)"
-    parts = f"if(span.start >= done.at, concat(done.parts, array({before}, {_literal(mask)})), done.parts)"
-    step = f"struct(greatest(done.at, span.end) as at, {parts} as parts)"
-    last = "concat(array_join(done.parts, ''), substring(row.text, done.at + 1))"
-    first = "struct(0 as at, cast(array() as array<string>) as parts)"
-    masked = f"if(size(spans) > 0, aggregate(spans, {first}, (done, span) -> {step}, done -> {last}), null)"
+    # A span that starts before the end of an earlier one shares its mask.
+    apart = "filter(sequence(0, size(spans) - 1), i -> i = 0 or spans[i].start >= ends[i - 1])"
+    before = _between("if(i = 0, 0, ends[i - 1])", "spans[i].start")
+    parts = f"array_join(transform({apart}, i -> concat({before}, {_literal(mask)})), '')"
+    rest = _between("element_at(ends, -1)", "char_length(row.text)")
+    ends = let("own", "transform(spans, span -> span.end)", _running("own", "greatest(a, b)"))
+    blocks = f"regexp_extract_all(row.text, r'(?s).{{1,{BLOCK}}}', 0)"
+    masked = f"if(size(spans) > 0, {let('ends', ends, let('blocks', blocks, f'concat({parts}, {rest})'))}, null)"
     rows = _scanned(docs, rules).selectExpr("row", f"{masked} as masked")
     changed = {"text": F.expr("coalesce(masked, row.text)")}
     if "n_chars" in docs.columns:

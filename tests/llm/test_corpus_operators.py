@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from difflib import SequenceMatcher
@@ -143,6 +144,18 @@ def test_secrets_are_found_and_masked(docs):
     assert masked.where("text like '%hunter22x%' or text like '%deadbeef%'").count() == 0
 
 
+def test_many_secrets_take_time_in_proportion(spark):
+    # Invented credentials: 1.3 MB of them, with characters beyond the basic plane between.
+    text = "".join(f"token=abc{i:06d} \U0001f600 {'ab' * (12 + i % 2)} x" for i in range(25_000))
+    docs = spark.createDataFrame([(1, text), (2, "secret: " + "0f" * 12 + " end")], "doc_id long, text string")
+    start = time.monotonic()
+    found = {r.doc_id: r for r in secrets.find_secrets(docs, secrets.BASE_RULES).collect()}
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
+    assert time.monotonic() - start < 40
+    assert [(s.start, s.place, s.end) for s in found[1].spans] == secret_spans(text)
+    assert masked == {1: "[SECRET] \U0001f600 [SECRET] x" * 25_000, 2: "[SECRET] end"}
+
+
 def test_trigram_queries():
     assert query("AKIA[A-Z]+") == {frozenset(["aki", "kia"])}
     assert query("(abcd|xyz)?[0-9]+") == {frozenset()}
