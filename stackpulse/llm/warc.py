@@ -3,7 +3,7 @@
 A derivative builder reads ``response`` records and writes, for each, a ``metadata`` record
 (title, links and the server's headers) and a ``conversion`` record (the page as plain
 text). Both name the response they come from and keep its address, date and payload
-digest, so every derived text can be traced to and checked against the page as fetched.
+digest (in ``WARC-Refers-To-Payload-Digest``), so every derived text can be traced to and checked against the page as fetched.
 
 A record is a row ``type, headers, block``: headers in order as an array of ``name, value``,
 and the content as bytes.
@@ -16,7 +16,9 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -28,11 +30,17 @@ _HEADERS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
 FILE_BYTES = 64_000_000
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|nav|article|section|header|footer|title|head|body|blockquote|pre)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
+#: A tag: its slash, name and attributes, and whether it is closed. Quotes count after an
+#: equals sign only. Nothing is read twice, so broken pages take no longer than others.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(>?)|<[!?/][^>]*+(>?)""")
+_HREF = re.compile(r"""(?<![^\s"'/])href\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Elements that start and end a line of text.
+_BLOCKS = frozenset(
+    "p div br li ul ol h1 h2 h3 h4 h5 h6 tr table nav article section header footer title head body blockquote pre".split()
+)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
+#: The line that gives a chunk's size.
+_CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def digest(data: bytes) -> str:
@@ -56,11 +64,90 @@ def response(url: str | None, page: str | None, date: str) -> tuple:
     return _record("response", headers, head.encode() + body)
 
 
-def plain_text(page: str) -> str:
-    """Visible text of an HTML page, one line per block element."""
-    text = _TAG.sub("", _BREAK.sub("\n", re.sub(r"\s+", " ", _HIDDEN.sub(" ", page))))
-    lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
-    return "\n".join(line for line in lines if line)
+@dataclass
+class Page:
+    """What a reader sees of an HTML page: its title (None without one), the targets of its
+    links, and its text with one line per block element."""
+
+    title: str | None
+    links: list[str]
+    text: str
+
+
+def read_page(page: str) -> Page:
+    """Read a page in one pass over its tags. A tag that never closes counts as text."""
+    shown = _HIDDEN.sub(" ", page)
+    parts, links, title, titled, at = [], [], None, None, 0
+    for tag in _TAG.finditer(shown):
+        slash, name, attributes, closed, closed_other = tag.groups()
+        if not (closed or closed_other):
+            continue
+        parts.append(shown[at : tag.start()].replace("\n", " "))
+        at = tag.end()
+        name = name.lower() if name else ""
+        if name in _BLOCKS:
+            parts.append("\n")
+            if name == "title" and title is None:
+                if not slash:
+                    titled = at if titled is None else titled
+                elif titled is not None:
+                    title = " ".join(html.unescape(shown[titled : tag.start()]).split())
+        elif name == "a" and not slash and (link := _HREF.search(attributes)):
+            links.append(html.unescape(link[1] or link[2] or link[3] or "").strip())
+    parts.append(shown[at:].replace("\n", " "))
+    lines = (" ".join(line.split()) for line in html.unescape("".join(parts)).split("\n"))
+    return Page(title, links, "\n".join(line for line in lines if line))
+
+
+def _unchunked(body: bytes) -> bytes:
+    """A body sent in chunks, as one. What follows a broken chunk is left out; a body that
+    doesn't start with a chunk was joined before it was stored."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        start, n = size.end(), int(size[1], 16)
+        if not n:
+            return b"".join(parts)
+        parts.append(body[start : start + n])
+        at = start + n + 2
+    return b"".join(parts) if parts else body
+
+
+def _inflated(body: bytes) -> bytes:
+    """A gzip or deflate body unpacked, as far as it is whole. A body that isn't packed was
+    unpacked before it was stored."""
+    parts, rest = [], body
+    while rest:
+        unpack = zlib.decompressobj(47)  # a gzip or zlib header
+        try:
+            # In steps, so that what comes before a fault is kept.
+            for at in range(0, len(rest), 1 << 16):
+                parts.append(unpack.decompress(rest[at : at + (1 << 16)]))
+                if unpack.eof:
+                    break
+        except zlib.error:
+            break
+        rest = unpack.unused_data + rest[at + (1 << 16) :] if unpack.eof else b""
+    if parts or body[:2] == b"\x1f\x8b":
+        return b"".join(parts)
+    try:
+        unpack = zlib.decompressobj(-15)  # no header: only a whole body is told from a page
+        page = unpack.decompress(body)
+        return page if unpack.eof else body
+    except zlib.error:
+        return body
+
+
+def payload(served: dict[str, str], body: bytes) -> bytes:
+    """The page in a response's body, by its headers (names in lower case). Empty if it is
+    packed in a way other than gzip and deflate."""
+    if "chunked" in served.get("transfer-encoding", "").lower():
+        body = _unchunked(body)
+    for coding in reversed(served.get("content-encoding", "").lower().split(",")):
+        if coding.strip() in ("gzip", "x-gzip", "deflate"):
+            body = _inflated(body)
+        elif coding.strip() not in ("", "identity"):
+            return b""
+    return body
 
 
 def derive(headers: list[tuple[str, str]], block: bytes) -> list[tuple]:
@@ -69,27 +156,29 @@ def derive(headers: list[tuple[str, str]], block: bytes) -> list[tuple]:
     head, _, body = block.partition(b"\r\n\r\n")
     fields = [line.partition(":") for line in head.decode("latin-1").split("\r\n")[1:]]
     served = [(name.strip(), value.strip()) for name, colon, value in fields if colon]
-    charset = _CHARSET.search(dict((n.lower(), v) for n, v in served).get("content-type", ""))
+    by_name = {name.lower(): value for name, value in served}
+    charset = _CHARSET.search(by_name.get("content-type", ""))
+    data = payload(by_name, body)
     try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
+        page = data.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:  # a charset nobody knows
-        page = body.decode("utf-8", "replace")
-    url = source.get("WARC-Target-URI")
+        page = data.decode("utf-8", "replace")
+    url, source_digest = source.get("WARC-Target-URI"), source.get("WARC-Payload-Digest") or digest(body)
     linked = [
         ("WARC-Target-URI", url),
         ("WARC-Date", source.get("WARC-Date")),
         ("WARC-Refers-To", source.get("WARC-Record-ID")),
         ("WARC-Refers-To-Target-URI", url),
         ("WARC-Refers-To-Date", source.get("WARC-Date")),
+        ("WARC-Refers-To-Payload-Digest", source_digest),
     ]
-    shown = _HIDDEN.sub(" ", page)
-    title = _TITLE.search(shown)
-    known = [("title", " ".join(html.unescape(title[1]).split()))] if title else []
-    known += [("source-digest", source.get("WARC-Payload-Digest") or digest(body))]
+    seen = read_page(page)
+    known = [("title", seen.title)] if seen.title is not None else []
+    known += [("source-digest", source_digest)]
     known += [(f"source-header-{name}", value) for name, value in served]
-    known += [("outlink", _joined(url, html.unescape("".join(link)).strip())) for link in _LINK.findall(shown)]
+    known += [("outlink", _joined(url, link)) for link in seen.links]
     fields = "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in known)
-    text = plain_text(page).encode("utf-8", "surrogatepass")
+    text = seen.text.encode("utf-8", "surrogatepass")
     return [
         _record("metadata", [*linked, ("Content-Type", "application/warc-fields")], fields.encode("utf-8", "surrogatepass")),
         _record("conversion", [*linked, ("WARC-Payload-Digest", digest(text)), ("Content-Type", "text/plain; charset=utf-8")], text),
@@ -159,7 +248,8 @@ def from_warc(data: bytes) -> Iterator[tuple]:
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
         lines = data[at:end].decode("utf-8", "surrogatepass").split("\r\n")[1:]
-        headers = [tuple(line.split(": ", 1)) for line in lines]
+        named = (line.partition(":") for line in lines)
+        headers = [(name, value.removeprefix(" ")) for name, colon, value in named if colon]
         size = int(dict(headers)["Content-Length"])
         yield dict(headers)["WARC-Type"], headers, data[end + 4 : end + 4 + size]
         at = end + 8 + size

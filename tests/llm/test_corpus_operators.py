@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small rows made up for these tests: nulls,
 empty texts, ties, repeated rows and columns whose names clash with results."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -347,6 +348,44 @@ def test_web_archive_round_trip(spark, tmp_path):
     assert f"source-digest: {source['WARC-Payload-Digest']}" in linked["metadata"] and "outlink: http://a.example/c" in linked["metadata"]
 
 
+def test_pages_are_read_as_browsers_show_them():
+    page = """<title>One
+    &amp; two</title><A class=x HREF='/a?b>c'>first</A><a data-href="no" href = /d>x<br/>y</a>
+    <a name=z>1 < 2</a><!-- <a href=hidden> --><title>late</title><p title="a>b">end<b"""
+    seen = warc.read_page(page)
+    assert (seen.title, seen.links) == ("One & two", ["/a?b>c", "/d"])
+    assert seen.text == "One & two\nfirstx\ny 1 < 2\nlate\nend<b"
+    assert warc.read_page("") == warc.Page(None, [], "") and warc.read_page("<title>x").title is None
+
+
+@pytest.mark.parametrize("part", ["<a ", "<title>", "<a href=", "<a href='", '<p x="', "<!-", "<!--", "</", "<script", "</title", "<a href = ", "&lt"])
+def test_broken_pages_take_no_longer(part):
+    start = time.monotonic()
+    for end in ("", ">"):
+        warc.read_page(part * (1_000_000 // len(part)) + end)
+    assert time.monotonic() - start < 10
+
+
+def test_packed_bodies_are_read():
+    page = "<p>Hé</p>".encode()
+    gzipped, raw = gzip.compress(page), zlib.compress(page)[2:-4]
+    chunked = b"".join(b"%x;n=1\r\n%b\r\n" % (len(c), c) for c in (gzipped[:7], gzipped[7:])) + b"0\r\n\r\n"
+    cases = [("Content-Encoding: gzip", gzipped), ("content-encoding: deflate", zlib.compress(page)), ("Content-Encoding: deflate", raw)]
+    cases += [("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked), ("Content-Encoding: gzip", page), ("Transfer-Encoding: chunked", page)]
+    cases += [("Content-Encoding: gzip", gzip.compress(b"<p>H") + gzip.compress("é".encode()))]
+    cases += [("Content-Encoding: gzip", b"\n\n" + page)]
+    for head, body in cases:
+        made = warc.derive([("WARC-Payload-Digest", "sha1:X")], f"HTTP/1.1 200 OK\r\n{head}\r\n\r\n".encode() + body)
+        assert made[1][2].decode() == "Hé", head
+        assert all(("WARC-Refers-To-Payload-Digest", "sha1:X") in headers for _, headers, _ in made)
+    assert warc.derive([], b"HTTP/1.1 200 OK\r\nContent-Encoding: br\r\n\r\n\x00\x01")[1][2] == b""
+
+
+def test_record_headers_need_no_space():
+    data = b"WARC/1.1\r\nWARC-Type:response\r\nContent-Length:3\r\n\r\nabc\r\n\r\n"
+    assert list(warc.from_warc(data)) == [("response", [("WARC-Type", "response"), ("Content-Length", "3")], b"abc")]
+
+
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     none = docs.where("false")
     for result in (simhash.near_duplicates, merkle.edit_sensitivity, mixing.copies, mixing.mix, secrets.find_secrets, host_rules.judge):
