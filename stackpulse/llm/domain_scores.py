@@ -5,6 +5,10 @@ all documents. They share their vocabulary and their smoothing, so
 the difference of their losses on a token says only how typical it is of the target. A
 document's score is the mean over its tokens: below zero it is closer to the target.
 
+A document is scored by the other documents: its own words and bigrams are first taken off
+both models' counts. Otherwise the target's own documents would look closer to it than
+others of their kind.
+
 Every word and bigram of the corpus counts, however rare. Those that make up at least
 ``1 / most`` of all tokens can't be more than ``most``, so their counts are sent to every
 task. Tokens with a rarer word or bigram are dealt out by its hash: the task that gets all
@@ -59,6 +63,17 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, len(table))
 
 
+def _own(docs: np.ndarray, keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """How often each ``chosen`` token's key occurs among its document's chosen tokens, and
+    0 for the others. ``docs`` are numbers from 0 on."""
+    at = np.flatnonzero(chosen)
+    mixed = keys[at].astype(np.uint64) + docs[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    _, place, n = np.unique(mixed, return_inverse=True, return_counts=True)
+    counts = np.zeros(len(keys), dtype=np.int64)
+    counts[at] = n[place]
+    return counts
+
+
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     """The part of each hash; parts are ranges of hashes."""
     return (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
@@ -187,10 +202,11 @@ def _sizes(rows: DataFrame) -> tuple[int, int]:
 COUNTED, TARGET, INNER, FOLLOWED = 1, 2, 4, 8
 #: Tokens of one slice of texts for one part; ``docs`` has the steps from each token's
 #: document to the next one's. With ``words``, ``keys`` are halves of pair
-#: hashes; without, they are pair hashes whose low bits give the place of a common word.
+#: hashes; without, they are pair hashes whose low bits give the place of a common word,
+#: and ``own`` says how often each token's document has that word.
 #: A slice's own row has ``ids`` and ``sizes`` of its documents, and ``sums`` of the tokens
 #: that needn't be dealt out.
-_DEALT = "part long, slice long, keys binary, words binary, flags binary, docs binary, ids array<long>, sizes array<long>, sums binary"
+_DEALT = "part long, slice long, keys binary, words binary, flags binary, own binary, docs binary, ids array<long>, sizes array<long>, sums binary"
 _SUMMED = "slice long, place long, docs binary, ids array<long>, sizes array<long>, sums binary"
 
 
@@ -204,12 +220,17 @@ def score(docs: DataFrame, model: DifferenceModel) -> DataFrame:
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_tokens`` and ``difference``
     (target minus background, in nats per token). Null and empty texts have 0 for both;
-    without any target document all differences are 0. The model's documents are read
-    again for their rare n-grams, in the same pass if ``docs`` is the frame it was made of. A task that is repeated must
-    get the rows of ``docs`` in the same order, so checkpoint a frame that was shuffled.
+    without any target document all differences are 0.
+
+    If ``docs`` is the frame that the model was made of, each document's own n-grams are
+    left out when it is scored; the sizes of both corpora stay as they are. Any other frame
+    is taken to hold new documents, and the model's are read again for their rare n-grams.
+    A task that is repeated must get the rows of ``docs`` in the same order, so checkpoint a
+    frame that was shuffled.
     """
     fitted, parts = model.docs, model.parts
-    if docs is not fitted:
+    known = docs is fitted
+    if not known:
         parts += _sizes(docs.selectExpr("false as target", "coalesce(text, '') as text"))[0] // PART_TOKENS
     lists = model.words, model.pairs, model.target, model.background
     spread = docs.sparkSession.sparkContext.broadcast(lists)
@@ -218,7 +239,7 @@ def score(docs: DataFrame, model: DifferenceModel) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch], counted: bool, scored: bool) -> Iterator[pa.RecordBatch]:
         common_words, common_pairs, target, background = spread.value
-        starts = target.before(target.words) - background.before(background.words)
+        first = target.before(0) - background.before(0)
         for number, (ids, marks, texts) in enumerate(slices(batches, TALLY_CHARS)):
             at = TaskContext.get().partitionId() << 32 | number if scored else -1
             words, counts = word_keys(texts)
@@ -229,11 +250,15 @@ def score(docs: DataFrame, model: DifferenceModel) -> DataFrame:
             followed = np.r_[inner[1:], False][: len(words)]
             rare = word == len(common_words)
             apart = ~rare & inner & (pair == len(common_pairs))
+            own = _own(owner, words, ~rare) if known else np.zeros(len(words), np.int64)
             if scored:
-                each = np.where(followed & ~rare, starts[word], 0) + np.where(inner, 0, starts[-1])
                 here = ~rare & ~apart
-                w, p = word[here], pair[here]
-                each[here] += target.after(target.pairs[p], target.words[w]) - background.after(background.pairs[p], background.words[w])
+                own_pairs = _own(owner, pairs, here & inner) if known else own
+                marked = np.repeat(np.array(marks, dtype=bool), counts) | (target is background)
+                w = target.words[word] - own * marked, background.words[word] - own
+                p = target.pairs[pair] - own_pairs * marked, background.pairs[pair] - own_pairs
+                each = np.where(followed & ~rare, target.before(w[0]) - background.before(w[1]), 0) + np.where(inner, 0, first)
+                each[here] += target.after(p[0][here], w[0][here]) - background.after(p[1][here], w[1][here])
                 sums = np.bincount(owner, each, len(texts)).tobytes()
                 yield _row(dealt, part=(TaskContext.get().partitionId() + number) % parts, slice=at, ids=ids, sizes=counts.tolist(), sums=sums)
             flags = np.repeat(np.array(marks, dtype=np.uint8) * TARGET, counts) + COUNTED if counted else np.zeros(len(words), np.uint8)
@@ -252,6 +277,7 @@ def score(docs: DataFrame, model: DifferenceModel) -> DataFrame:
                     else:
                         keys = {"keys": (pairs[t] & ~low | word[t].astype(np.uint64)).tobytes()}
                         keys["flags"] = (flags[t] & np.uint8(COUNTED | TARGET)).tobytes()
+                        keys["own"] = _packed(own[t])
                     yield _row(dealt, part=int(part[a]), slice=at, docs=_packed(np.diff(owner[t], prepend=0)), **keys)
 
     def add_up(table: pa.Table) -> pa.Table:
@@ -275,16 +301,27 @@ def score(docs: DataFrame, model: DifferenceModel) -> DataFrame:
             inner = flags & INNER > 0 if kind else True
             # A text's first word has no pair.
             pairs = [np.bincount(pair, c & inner, len(found))[pair] * inner for c in (marked, counted)]
+            owners = [np.cumsum(_unpacked(r["docs"], len(r["flags"]))) for r in own]
+            if known:
+                before = np.cumsum([0] + [o[-1] + 1 for o in owners])
+                docs_of = np.concatenate([o + b for o, b in zip(owners, before)])
+                all_tokens = np.ones(len(flags), dtype=bool)
+                if kind:
+                    own_words = _own(docs_of, word, all_tokens)
+                else:
+                    own_words = np.concatenate([_unpacked(r["own"], len(r["flags"])) for r in own])
+                own_pairs = _own(docs_of, pair, all_tokens & inner)
+                words = [words[0] - own_words * marked, words[1] - own_words]
+                pairs = [pairs[0] - own_pairs * marked, pairs[1] - own_pairs]
             if target is background:
                 words[0], pairs[0] = words[1], pairs[1]
             each = target.after(pairs[0], words[0]) - background.after(pairs[1], words[1])
             if kind:
                 each += np.where(flags & FOLLOWED > 0, target.before(words[0]) - background.before(words[1]), 0)
             start = 0
-            for r in own:
+            for r, owner in zip(own, owners):
                 n = len(r["flags"])
                 if r["slice"] >= 0:
-                    owner = np.cumsum(_unpacked(r["docs"], n))
                     cuts = _cuts(owner)
                     sums = np.add.reduceat(each[start : start + n], cuts).tobytes()
                     done.append(_row(summed, slice=r["slice"], place=2 * r["part"] + kind, docs=_packed(np.diff(owner[cuts], prepend=0)), sums=sums))
@@ -305,7 +342,7 @@ def score(docs: DataFrame, model: DifferenceModel) -> DataFrame:
         rows = frame.selectExpr("cast(doc_id as long)" if scored else "cast(null as long)", mark, "coalesce(text, '')")
         return rows.mapInArrow(lambda batches: deal(batches, counted, scored), _DEALT)
 
-    if docs is fitted:
+    if known:
         every = tokens(docs, True, True)
     else:
         every = tokens(fitted, True, False).unionByName(tokens(docs, False, True))

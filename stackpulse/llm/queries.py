@@ -82,8 +82,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def domain_differences(spark: SparkSession, folder: str) -> DataFrame:
-    """How much closer every document is to the documents labelled good than to all."""
-    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    """How much closer every document is to the other documents labelled good than to all."""
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
     good = labels.where("quality = 1").selectExpr("doc_id as good_id").distinct()
     # Sent to every task up to 16 MB of ids, else joined by shuffling.
     few = good.count() <= 2_000_000

@@ -307,30 +307,55 @@ def test_domain_scores_equal_plain_bigram_models(spark):
     texts, wanted = [(t or "").lower().split() for _, t, _ in rows], [bool(w) for *_, w in rows]
     shared = len({w for t in texts for w in t}) + 1
 
-    def loss(text, chosen, prior):
+    def loss(text, chosen, prior, own):
+        """By the counts of the chosen texts without those of ``own``."""
         words = Counter(w for t, c in zip(texts, chosen) if c for w in t)
         pairs = Counter(p for t, c in zip(texts, chosen) if c for p in zip(t, t[1:]))
-        total = 0.0
+        size, total = sum(words.values()), 0.0
+        words.subtract(own)
+        pairs.subtract(zip(own, own[1:]))
         for before, word in zip([None, *text], text):
-            chance = (words[word] + 1) / (sum(words.values()) + shared)
+            chance = (words[word] + 1) / (size + shared)
             total -= np.log(chance if before is None else (pairs[before, word] + prior * chance) / (words[before] + prior))
         return total
 
     size = sum(map(len, texts)) / sum(len(t) for t, w in zip(texts, wanted) if w)
-    for (doc_id, *_), text in zip(rows, texts):
-        expected = (loss(text, wanted, 2.0) - loss(text, [True] * 5, 2.0 * size)) / max(len(text), 1)
-        assert found[doc_id] == pytest.approx(expected)
+    for (doc_id, *_), text, own in zip(rows, texts, wanted):
+        target, background = loss(text, wanted, 2.0, text if own else []), loss(text, [True] * 5, 2.0 * size, text)
+        assert found[doc_id] == pytest.approx((target - background) / max(len(text), 1))
+    # Documents of another frame are new to the model, so nothing is left out for them.
+    new = spark.createDataFrame([(7, "a b c zz")], "doc_id long, text string")
+    text = "a b c zz".split()
+    expected = (loss(text, wanted, 2.0, []) - loss(text, [True] * 5, 2.0 * size, [])) / 4
+    assert domain_scores.score(new, domain_scores.fit(docs, prior=2.0)).first().difference == pytest.approx(expected)
+
+
+def test_domain_scores_do_not_depend_on_membership(spark, data_root):
+    """Good documents score alike whether the target has them or not."""
+    read = lambda name: spark.read.parquet(os.path.join(data_root, "sf0.01", f"{name}.parquet"))
+    good = {r.doc_id for r in read("labels").where("quality = 1").collect()}
+    inside = {i for i in good if zlib.crc32(str(i).encode()) % 2}
+    marked = read("documents").selectExpr("doc_id", "text", f"doc_id in ({', '.join(map(str, inside))}) as target")
+    for most in (500_000, 2_000):  # with all n-grams sent to the tasks, and few
+        rows = domain_scores.score(marked, domain_scores.fit(marked, most)).where("n_tokens > 0").collect()
+        known, new = (np.array([r.difference for r in rows if r.doc_id in ids]) for ids in (inside, good - inside))
+        # The chance that one inside scores below one outside; its standard error is 0.03.
+        assert abs(np.mean(known[:, None] < new) - 0.5) < 0.09
 
 
 def test_rare_ngrams_count_in_domain_scores(spark, docs):
     marked = docs.selectExpr("doc_id", "text", "doc_id % 3 = 0 as target").cache()
-    every = domain_scores.fit(marked)
-    expected = sorted(map(repr, domain_scores.score(marked, every).selectExpr("doc_id", "n_tokens", "round(difference, 9) + 0.0").collect()))
-    assert len(expected) == len(made_up_rows())
-    # However few n-grams are common enough to be sent to every task, and for a frame of its own.
-    for most, scored in ((300, marked), (1, marked), (300, docs)):
+
+    def scores(scored, most):
         found = domain_scores.score(scored, domain_scores.fit(marked, most))
-        assert sorted(map(repr, found.selectExpr("doc_id", "n_tokens", "round(difference, 9) + 0.0").collect())) == expected
+        return sorted(map(repr, found.selectExpr("doc_id", "n_tokens", "round(difference, 9) + 0.0").collect()))
+
+    # However few n-grams are common enough to be sent to every task, and for a frame of its own.
+    for scored, fewer in ((marked, (300, 1)), (docs, (300,))):
+        expected = scores(scored, 500_000)
+        assert len(expected) == len(made_up_rows())
+        for most in fewer:
+            assert scores(scored, most) == expected
 
 
 def test_web_archive_round_trip(spark, tmp_path):
