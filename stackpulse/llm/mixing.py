@@ -5,14 +5,16 @@ its source's size. Laid end to end, these expected copies form a ruler; after on
 offset per source, a document is taken once for every whole number that falls on its
 stretch. Counts are thus whole, off by less than one from what is expected, and the same on
 every run. Documents are laid out by size, so short and long ones are each taken at the same
-rate and the words taken come close to the target.
+rate. Few long documents can still tip a small source, so several random offsets are tried,
+half of them on rulers in other orders, and the one whose words come closest to the target
+is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackpulse.llm.corpus import words_of
@@ -21,6 +23,13 @@ from stackpulse.llm.corpus import words_of
 #: size, each split by a hash. No bin holds more than a fraction of a large source.
 CLASSES_PER_DOUBLING = 8
 HASH_BINS = 16
+#: Offsets tried for each source: a random one and others evenly spaced from it.
+OFFSETS = 64
+#: Every second offset is tried on a ruler that goes through the source's documents in steps
+#: of one of these. As they are primes, each document comes up once. On all rulers but the
+#: first, one document moves to another place, which shifts those between by one: at rates
+#: such as a half, offsets alone would give only a few different mixes.
+STRIDES = [n for n in range(101, 300) if all(n % d for d in range(2, 18))]
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -71,25 +80,46 @@ def copies(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
 
     bins = rows.groupBy("source", "class", "bin").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
     wanted = source_targets(bins.groupBy("source").agg(F.sum("words").alias("source_size")), **targets)
-    before = Window.partitionBy("source").orderBy("class", "bin").rowsBetween(Window.unboundedPreceding, -1)
-    # The offset has 16 bits, so that twice a rank plus the offset is exact.
-    offset = F.pmod(F.xxhash64("s", F.lit(seed)), F.lit(1 << 16)) / F.lit(1 << 16)
+    own = Window.partitionBy("source")
+    before = own.orderBy("class", "bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = (
         bins.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+        .withColumn("docs", F.sum("n").over(own))
         .withColumnRenamed("source", "s")
         .join(wanted, F.col("s").eqNullSafe(F.col("source")))
         .select(
-            *("s", F.col("class").alias("c"), F.col("bin").alias("b"), "before", "source_size", "target"),
+            *("s", F.col("class").alias("c"), F.col("bin").alias("b"), "before", "docs", "source_size", "target"),
             F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate"),
-            offset.alias("offset"),
         )
     )
     rank = F.row_number().over(Window.partitionBy("source", "class", "bin").orderBy("size", "tie"))
     same_bin = F.col("source").eqNullSafe(F.col("s")) & (F.col("class") == F.col("c")) & (F.col("bin") == F.col("b"))
-    rows = rows.withColumn("rank", rank).join(bins, same_bin).withColumn("rank", F.col("before") + F.col("rank"))
-    end = F.floor(F.col("rank") * F.col("rate") + F.col("offset"))
-    start = F.floor((F.col("rank") - 1) * F.col("rate") + F.col("offset"))
-    return rows.withColumn("copies", end - start).select(
+    ranked = rows.withColumn("rank", rank)
+
+    def taken_at(offset: Column, stride: Column, moved: Column) -> Column:
+        place = (F.col("before") + F.col("rank") - 1) * stride % F.col("docs")
+        place = F.when(place < moved, place).when(place + 1 < F.col("docs"), place + 1).otherwise(moved)
+        return F.floor((place + 1) * F.col("rate") + offset) - F.floor(place * F.col("rate") + offset)
+
+    # Offsets have 16 bits, so that twice a rank plus the offset is exact.
+    first = F.pmod(F.xxhash64("s", F.lit(seed)), F.lit(1 << 16))
+    tried = []
+    for i in range(OFFSETS):
+        stride = F.lit(STRIDES[i // 2 % len(STRIDES)] if i % 2 else 1).cast("long")
+        offset = F.pmod(first + i * (1 << 16) // OFFSETS, F.lit(1 << 16)) / F.lit(1 << 16)
+        stride = F.when(F.col("docs") % stride == 0, F.lit(1)).otherwise(stride)
+        # Multiples of an odd number go through all 64ths.
+        moved = F.floor(F.col("docs") * F.lit((i * 39 % OFFSETS or OFFSETS) / OFFSETS))
+        tried.append((offset, stride, moved))
+    words = [F.sum(taken_at(*ruler) * F.col("size")).alias(f"words_{i}") for i, ruler in enumerate(tried)]
+    misses = [
+        F.struct(F.abs(F.col(f"words_{i}") - F.col("target")).alias("miss"), F.lit(i), o.alias("offset"), n.alias("stride"), m.alias("moved"))
+        for i, (o, n, m) in enumerate(tried)
+    ]
+    totals = ranked.join(bins, same_bin).groupBy("s", "docs", "target").agg(*words)
+    chosen = totals.select(F.col("s").alias("t"), F.array_min(F.array(*misses)).alias("ruler")).select("t", "ruler.offset", "ruler.stride", "ruler.moved")
+    bins = bins.join(chosen, F.col("s").eqNullSafe(F.col("t")))
+    return ranked.join(bins, same_bin).withColumn("copies", taken_at(F.col("offset"), F.col("stride"), F.col("moved"))).select(
         "doc_id", "row_key", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
 
@@ -100,7 +130,9 @@ def mix(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     counted = copies(docs, seed, **targets).groupBy(F.col("doc_id").alias(keys[0]), F.col("row_key").alias(keys[1]))
     counted = counted.agg(F.sum("copies").cast("int").alias("_mix_copies")).where("_mix_copies > 0")
     own = F.xxhash64(*[F.col(f"`{c}`") for c in sorted(docs.columns)])
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), own.alias("own"))
+    own_id = F.col("doc_id").cast("long").alias("own_id")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), own.alias("own"), own_id)
     # Equal rows were counted together, so one of them stands for all.
-    rows = rows.dropDuplicates(["own"]).join(counted, F.col("own") == F.col(keys[1]))
+    same_row = (F.col("own") == F.col(keys[1])) & F.col("own_id").eqNullSafe(F.col(keys[0]))
+    rows = rows.dropDuplicates(["own", "own_id"]).join(counted, same_row)
     return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")))).select("row.*")

@@ -129,6 +129,30 @@ def test_mix_meets_targets(docs):
     assert mixing.mix(docs).count() == sum(r.copies for r in rows) and mixing.mix(docs).columns == docs.columns
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rng = random.Random(4)
+    rows = [(i, "w " * int(rng.lognormvariate(5, 1)), f"s{i % 8}") for i in range(400)]  # 50 documents each
+    found = mixing.copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert [r.size for r in sorted(found)] == [len(t) // 2 for _, t, _ in rows]
+    # Targets by hand: sources that are full leave their rest to the others.
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text) // 2
+    weight, full, left = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes))}, {}, 1.5 * sum(sizes.values())
+    while over := [s for s in sizes if s not in full and left * weight[s] / sum(w for t, w in weight.items() if t not in full) > 2 * sizes[s]]:
+        full |= {s: 2 * sizes[s] for s in over}
+        left = 1.5 * sum(sizes.values()) - sum(full.values())
+    level = left / sum(w for s, w in weight.items() if s not in full)
+    taken, source_of = Counter(), {i: s for i, _, s in rows}
+    for r in found:
+        source = source_of[r.doc_id]
+        taken[source] += r.taken
+        assert r.source_size == sizes[source] and r.target == pytest.approx(full.get(source, level * weight[source]))
+        assert 0 <= r.taken <= 2 * r.size
+    for source in sizes:
+        assert taken[source] == pytest.approx(full.get(source, level * weight[source]), rel=0.03)
+
+
 def secret_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [(m.start(), 0, m.end()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
