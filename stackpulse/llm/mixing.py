@@ -91,35 +91,37 @@ def copies(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
             *("s", F.col("class").alias("c"), F.col("bin").alias("b"), "before", "docs", "source_size", "target"),
             F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate"),
         )
+        .checkpoint()
     )
     rank = F.row_number().over(Window.partitionBy("source", "class", "bin").orderBy("size", "tie"))
     same_bin = F.col("source").eqNullSafe(F.col("s")) & (F.col("class") == F.col("c")) & (F.col("bin") == F.col("b"))
     ranked = rows.withColumn("rank", rank)
 
-    def taken_at(offset: Column, stride: Column, moved: Column) -> Column:
-        place = (F.col("before") + F.col("rank") - 1) * stride % F.col("docs")
-        place = F.when(place < moved, place).when(place + 1 < F.col("docs"), place + 1).otherwise(moved)
-        return F.floor((place + 1) * F.col("rate") + offset) - F.floor(place * F.col("rate") + offset)
-
-    # Offsets have 16 bits, so that twice a rank plus the offset is exact.
-    first = F.pmod(F.xxhash64("s", F.lit(seed)), F.lit(1 << 16))
-    tried = []
-    for i in range(OFFSETS):
-        stride = F.lit(STRIDES[i // 2 % len(STRIDES)] if i % 2 else 1).cast("long")
-        offset = F.pmod(first + i * (1 << 16) // OFFSETS, F.lit(1 << 16)) / F.lit(1 << 16)
-        stride = F.when(F.col("docs") % stride == 0, F.lit(1)).otherwise(stride)
+    placed = ranked.join(bins, same_bin)
+
+    def taken_on(rows: DataFrame) -> DataFrame:
+        """``copies`` that the source's ruler number ``i`` gives each row."""
+        i, docs = F.col("i"), F.col("docs")
+        # Offsets have 16 bits, so that twice a rank plus the offset is exact.
+        first = F.pmod(F.xxhash64("s", F.lit(seed)), F.lit(1 << 16))
+        offset = F.pmod(first + i * ((1 << 16) // OFFSETS), F.lit(1 << 16)) / F.lit(1 << 16)
+        stride = F.element_at(F.array(*[F.lit(n) for n in STRIDES]), (F.shiftright(i, 1) % len(STRIDES) + 1).cast("int"))
+        stride = F.when((i % 2 == 1) & (docs % stride != 0), stride).otherwise(1)
         # Multiples of an odd number go through all 64ths.
-        moved = F.floor(F.col("docs") * F.lit((i * 39 % OFFSETS or OFFSETS) / OFFSETS))
-        tried.append((offset, stride, moved))
-    words = [F.sum(taken_at(*ruler) * F.col("size")).alias(f"words_{i}") for i, ruler in enumerate(tried)]
-    misses = [
-        F.struct(F.abs(F.col(f"words_{i}") - F.col("target")).alias("miss"), F.lit(i), o.alias("offset"), n.alias("stride"), m.alias("moved"))
-        for i, (o, n, m) in enumerate(tried)
-    ]
-    totals = ranked.join(bins, same_bin).groupBy("s", "docs", "target").agg(*words)
-    chosen = totals.select(F.col("s").alias("t"), F.array_min(F.array(*misses)).alias("ruler")).select("t", "ruler.offset", "ruler.stride", "ruler.moved")
-    bins = bins.join(chosen, F.col("s").eqNullSafe(F.col("t")))
-    return ranked.join(bins, same_bin).withColumn("copies", taken_at(F.col("offset"), F.col("stride"), F.col("moved"))).select(
+        part = i * 39 % OFFSETS
+        moved = F.floor(docs * (F.when(part == 0, OFFSETS).otherwise(part) / OFFSETS))
+        rows = rows.withColumns({"offset": offset, "moved": moved, "place": (F.col("before") + F.col("rank") - 1) * stride % docs})
+        place, moved = F.col("place"), F.col("moved")
+        rows = rows.withColumn("place", F.when(place < moved, place).when(place + 1 < docs, place + 1).otherwise(moved))
+        return rows.withColumn("copies", F.floor((place + 1) * F.col("rate") + F.col("offset")) - F.floor(place * F.col("rate") + F.col("offset")))
+
+    # One row per document and ruler, summed where it is made: with a column for each ruler,
+    # the plan itself would fill the driver's memory.
+    every = placed.select("s", "docs", "target", "rate", "before", "rank", "size", F.explode(F.sequence(F.lit(0), F.lit(OFFSETS - 1))).alias("i"))
+    totals = taken_on(every).groupBy("s", "target", "i").agg(F.sum(F.col("copies") * F.col("size")).alias("words"))
+    nearest = F.min(F.struct(F.abs(F.col("words") - F.col("target")), "i"))["i"]
+    chosen = totals.groupBy(F.col("s").alias("t")).agg(nearest.alias("i"))
+    return taken_on(placed.join(chosen, F.col("s").eqNullSafe(F.col("t")))).select(
         "doc_id", "row_key", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
 

@@ -129,6 +129,14 @@ def test_mix_meets_targets(docs):
     assert mixing.mix(docs).count() == sum(r.copies for r in rows) and mixing.mix(docs).columns == docs.columns
 
 
+def test_mix_plan_stays_small(spark, docs):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "9999")
+    try:  # with a column for each of 64 rulers it had over 110,000 characters
+        assert len(mixing.copies(docs)._jdf.queryExecution().optimizedPlan().toString()) < 60_000
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+
+
 def test_small_sources_come_near_their_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * int(rng.lognormvariate(5, 1)), f"s{i % 8}") for i in range(400)]  # 50 documents each
