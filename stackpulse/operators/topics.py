@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackpulse.functions import checks as C
@@ -17,6 +17,12 @@ def topic_inventory(fleet: Fleet) -> DataFrame:
     return fleet.topic_lines.select("run_id", "host_id", "run_ts", "line_no", "topic")
 
 
+def _listings(fleet: Fleet) -> DataFrame:
+    """Runs of known hosts whose Kafka was accessible, with the hash of their listing."""
+    runs = fleet.located_runs.where(F.col("kafka_status") == C.ACCESSIBLE)
+    return runs.select("host_id", "cluster_id", "run_id", "run_ts").join(fleet.listing_ids, "run_id")
+
+
 def topic_catalog(fleet: Fleet) -> DataFrame:
     """Per cluster and topic: first and last listing time, hosts and listings."""
     return (
@@ -31,35 +37,25 @@ def topic_catalog(fleet: Fleet) -> DataFrame:
     )
 
 
-def _topic_sets(fleet: Fleet) -> DataFrame:
-    """Distinct (run_id, topic) of the accessible listings."""
-    return fleet.topic_lines.select("run_id", "topic").distinct()
-
-
 def topic_changes(fleet: Fleet) -> DataFrame:
     """Topics added or removed between consecutive accessible listings of a host.
 
-    Each listing is paired with the host's previous one. The topics of both are
-    tagged (1 = in this listing, 2 = in the previous one) and summed per
-    (listing, topic): 1 means added, 2 removed, 3 unchanged. One aggregation
-    replaces two anti joins, and the topic sets are read once per side.
+    Each listing is paired with the host's previous one by hash. Only different ones are
+    compared, each pair of texts once.
     """
-    listings = fleet.located_runs.where(F.col("kafka_status") == C.ACCESSIBLE).select(
-        "host_id", "run_id", "run_ts"
-    )
-    pairs = ordered_scan(
-        listings, ["host_id"], ["run_ts", "run_id"], by_day(), lags=["run_id"]
-    ).where(F.col("prev_run_id").isNotNull())
-    sets = _topic_sets(fleet)
-    keys = ["host_id", "run_id", "run_ts", "topic"]
-    current = pairs.join(sets, "run_id").select(*keys, F.lit(1).alias("_side"))
-    previous = pairs.join(sets.withColumnRenamed("run_id", "prev_run_id"), "prev_run_id").select(
-        *keys, F.lit(2).alias("_side")
-    )
-    tagged = current.unionByName(previous).groupBy(*keys).agg(F.sum("_side").alias("_sides"))
-    return tagged.where(F.col("_sides") != 3).select(
-        *keys, F.when(F.col("_sides") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change")
-    )
+    changed = ordered_scan(
+        _listings(fleet).drop("cluster_id"), ["host_id"], ["run_ts", "run_id"], by_day(), lags=["listing"]
+    ).where(F.col("listing") != F.col("prev_listing"))
+    pair = ["listing", "prev_listing"]
+    before = fleet.listed_topics.select(F.col("listing").alias("prev_listing"), F.col("topics").alias("before"))
+    texts = changed.select(*pair).distinct().join(fleet.listed_topics, "listing").join(before, "prev_listing")
+
+    def rows(topics: Column, change: str) -> Column:
+        return F.transform(topics, lambda topic: F.struct(topic.alias("topic"), F.lit(change).alias("change")))
+
+    added, removed = F.array_except("topics", "before"), F.array_except("before", "topics")
+    changes = texts.select(*pair, F.inline(F.concat(rows(added, "added"), rows(removed, "removed"))))
+    return changed.join(changes, pair).select("host_id", "run_id", "run_ts", "topic", "change")
 
 
 def topic_divergence(fleet: Fleet) -> DataFrame:
@@ -70,12 +66,9 @@ def topic_divergence(fleet: Fleet) -> DataFrame:
     )
     latest = latest_per_key(accessible, ["host_id"], ["cluster_id"])
     totals = latest.groupBy("cluster_id").agg(F.count("*").alias("hosts_total"))
-    listed = (
-        latest.select("host_id", "cluster_id", "run_id")
-        .join(_topic_sets(fleet), "run_id")
-        .groupBy("cluster_id", "topic")
-        .agg(F.countDistinct("host_id").alias("hosts_listing"))
-    )
+    listings = latest.join(fleet.listing_ids, "run_id").groupBy("cluster_id", "listing").agg(F.count("*").alias("hosts"))
+    topics = listings.join(fleet.listed_topics, "listing").select("cluster_id", "hosts", F.explode("topics").alias("topic"))
+    listed = topics.groupBy("cluster_id", "topic").agg(F.sum("hosts").alias("hosts_listing"))
     return (
         listed.join(totals, "cluster_id")
         .where(F.col("hosts_listing") < F.col("hosts_total"))
