@@ -24,17 +24,20 @@ def _listings(fleet: Fleet) -> DataFrame:
 
 
 def topic_catalog(fleet: Fleet) -> DataFrame:
-    """Per cluster and topic: first and last listing time, hosts and listings."""
-    return (
-        fleet.topic_lines.where(F.col("cluster_id").isNotNull())
-        .groupBy("cluster_id", "topic")
-        .agg(
-            F.min("run_ts").alias("first_seen"),
-            F.max("run_ts").alias("last_seen"),
-            F.countDistinct("host_id").alias("hosts"),
-            F.countDistinct("run_id").alias("listings"),
-        )
+    """Per cluster and topic: first and last listing time, hosts and listings.
+
+    A host's runs with the same listing are counted before its topics are looked up.
+    """
+    span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    listed = (
+        _listings(fleet)
+        .where(F.col("cluster_id").isNotNull())
+        .groupBy("cluster_id", "host_id", "listing")
+        .agg(F.min("run_ts").alias("first_seen"), F.max("run_ts").alias("last_seen"), F.count("*").alias("listings"))
     )
+    topics = listed.join(fleet.listed_topics, "listing").withColumn("topic", F.explode("topics"))
+    by_host = topics.groupBy("cluster_id", "topic", "host_id").agg(*span, F.sum("listings").alias("listings"))
+    return by_host.groupBy("cluster_id", "topic").agg(*span, F.count("*").alias("hosts"), F.sum("listings").alias("listings"))
 
 
 def topic_changes(fleet: Fleet) -> DataFrame:

@@ -14,3 +14,10 @@ def listing_fleet(spark):
 def test_topic_changes_of_equal_reordered_and_empty_listings(spark):
     found = {(r.host_id, r.run_id, r.topic, r.change) for r in topics.topic_changes(listing_fleet(spark)).collect()}
     assert found == {(1, 3, "a", "removed"), (1, 3, "c", "added"), (1, 4, "b", "removed"), (1, 4, "c", "removed"), (1, 5, "c", "added")}
+
+
+def test_topic_catalog_counts_hosts_and_listings(spark):
+    fleet = listing_fleet(spark)
+    found = {r.topic: (r.first_seen, r.last_seen, r.hosts, r.listings) for r in topics.topic_catalog(fleet).collect()}
+    assert found == {"a": (at(0), at(2), 2, 5), "b": (at(0), at(3), 2, 6), "c": (at(3), at(5), 1, 2)}
+    assert fleet.listed_topics.count() == 5  # of nine that were read
