@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stackpulse.operators import delivery, verdicts
 from stackpulse.plans.fleet import Fleet
-from stackpulse.plans.store import FleetStore, latest_snapshot
+from stackpulse.plans.store import FleetStore, drop_repeats, latest_snapshot
 from stackpulse.session import fresh_dir
 from stackpulse.sources.schemas import TABLES
 
@@ -99,3 +99,12 @@ def test_base_runs_need_no_hosts(spark):
     statuses = Fleet(probes, headers.where(F.col("host_id").isNotNull()), hosts).runs.select("run_id", "hdfs_status")
     plan = statuses._jdf.queryExecution().optimizedPlan().toString()
     assert "cluster_id" not in plan
+
+
+def test_only_repeated_rows_are_moved(spark, monkeypatch):
+    numbers = spark.range(0, 400, 1, 4).selectExpr("id", "if(id = 7, null, id % 390) as key", "spark_partition_id() as home").checkpoint()
+    rows = drop_repeats(numbers, ["key"]).withColumn("now", F.spark_partition_id()).collect()
+    assert sorted(r.key for r in rows if r.key is not None) == list(range(390))
+    assert all(r.now == r.home for r in rows if 10 <= r.id < 390)
+    monkeypatch.setattr("stackpulse.plans.store.MOST_REPEATED", 1)
+    assert sorted(str(r.key) for r in drop_repeats(numbers, ["key"]).collect()) == sorted(str(r.key) for r in rows)
