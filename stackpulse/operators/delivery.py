@@ -59,7 +59,9 @@ def duplicate_deliveries(fleet: Fleet) -> DataFrame:
     def per_day(df: DataFrame, rows: str, distinct: str) -> DataFrame:
         day = F.to_date("received_ts").alias("day")
         raw = df.groupBy(day).agg(F.count("*").alias(rows))
-        uniq = df.distinct().groupBy(day).agg(F.count("*").alias(distinct))
+        # Rows are compared by hashes of their texts, so that no text is shuffled.
+        hashes = {c: F.unhex(F.sha2(c, 256)) for c, kind in df.dtypes if kind == "string"}
+        uniq = df.withColumns(hashes).distinct().groupBy(day).agg(F.count("*").alias(distinct))
         return raw.join(uniq, "day")
 
     h = per_day(fleet.check_runs, "header_rows", "header_distinct")

@@ -108,3 +108,11 @@ def test_only_repeated_rows_are_moved(spark, monkeypatch):
     assert all(r.now == r.home for r in rows if 10 <= r.id < 390)
     monkeypatch.setattr("stackpulse.plans.store.MOST_REPEATED", 1)
     assert sorted(str(r.key) for r in drop_repeats(numbers, ["key"]).collect()) == sorted(str(r.key) for r in rows)
+
+
+def test_repeats_are_told_apart_without_shuffling_texts(spark):
+    probe = {"run_id": 1, "probe": "jps", "started_ts": MIDNIGHT, "received_ts": MIDNIGHT}
+    probes = table(spark, "probe_results", [{**probe, "output": text} for text in (None, "", "x", "x", None)])
+    found = delivery.duplicate_deliveries(Fleet(probes, table(spark, "check_runs", []), table(spark, "hosts", [])))
+    assert [(r.probe_rows, r.probe_distinct, r.header_rows) for r in found.collect()] == [(5, 3, 0)]
+    assert "sha2(cast(output" in found._jdf.queryExecution().optimizedPlan().toString()
