@@ -40,47 +40,43 @@ RAREST_SHARE = 100
 FEWEST_HOSTS = 3
 
 
-def _starts_by_day(fleet: Fleet) -> DataFrame:
-    """``host_id, starts``: for each host and day with a newly failing item, the items that
-    start to fail, with the number of the run (counted among such runs of the day)."""
+def _starts_from(fleet: Fleet) -> DataFrame:
+    """``host_day, left, starts``: for the last ``left`` runs of a host's day in which items
+    start to fail, those items, each with the number of such runs after its first start."""
     failing = [(item, emitted & ~ok) for _, item, emitted, ok, _ in verdicts()]
     mask = reduce(Column.__add__, [F.when(fails, 1 << i).otherwise(0) for i, (_, fails) in enumerate(failing)])
     runs = fleet.located_runs.select("host_id", *SEQ_ORDER, mask.alias("failing"))
     seq = ordered_scan(runs, ["host_id"], SEQ_ORDER, by_day(), lags=["failing"])
     new = seq.withColumn("new", F.col("failing").bitwiseAND(F.bitwise_not("prev_failing"))).where("new > 0")
-    days = new.groupBy("host_id", F.to_date("run_ts").alias("day")).agg(F.sort_array(F.collect_list(F.struct(*SEQ_ORDER, "new"))).alias("runs"))
-    items = F.array(*[F.struct(F.lit(1 << i).alias("bit"), F.lit(item).alias("item")) for i, (item, _) in enumerate(failing)])
+    backwards = Window.partitionBy("host_day").orderBy(*map(F.desc, SEQ_ORDER))
+    numbered = new.withColumn("host_day", F.struct("host_id", F.to_date("run_ts").alias("day"))).withColumn("left", F.row_number().over(backwards))
 
-    def of_run(run: Column, number: Column) -> Column:
-        held = F.filter(items, lambda i: run["new"].bitwiseAND(i["bit"]) > 0)
-        return F.transform(held, lambda i: F.struct(number.alias("at"), i["item"].alias("item")))
+    def first_start(i: int, item: str) -> Column:
+        left = F.max(F.when(F.col("new").bitwiseAND(1 << i) > 0, F.col("left") - 1))
+        return F.struct(F.lit(item).alias("item"), left.over(backwards.rowsBetween(Window.unboundedPreceding, 0)).alias("left"))
 
-    return days.select("host_id", F.flatten(F.transform("runs", of_run)).alias("starts"))
+    starts = F.array(*[first_start(i, item) for i, (item, _) in enumerate(failing)])
+    return numbered.select("host_day", "left", starts.alias("starts")).withColumn("starts", F.filter("starts", lambda s: s["left"].isNotNull()))
 
 
 def failure_precursors(fleet: Fleet) -> DataFrame:
     """Failures that tend to come before others on the same host and day, as patterns
     ``a>b>...`` of items that start to fail one after the other.
 
-    Patterns grow item by item. Each host-day keeps, per pattern it contains, what starts to
-    fail after the pattern's earliest occurrence; the next item is looked for there only. A
-    pattern can't be more frequent than its beginning, so rare ones aren't followed up.
+    Patterns grow item by item. For each pattern that a host-day contains, only the number of
+    runs left after its earliest occurrence is kept; the next item is looked up there, so days
+    with many runs cost no more than others. A pattern can't be more frequent than its
+    beginning, so rare ones aren't followed up.
     """
-    days = _starts_by_day(fleet).checkpoint()
-    least = days.count() / RAREST_SHARE
-    grown = days.select("host_id", F.lit("").alias("pattern"), F.col("starts").alias("rest"))
+    starts = _starts_from(fleet).checkpoint()
+    grown = starts.groupBy("host_day").agg(F.max("left").alias("left")).withColumn("pattern", F.lit(""))
+    least = grown.count() / RAREST_SHARE
     levels: list[DataFrame] = []
     while True:
-        items = grown.select("host_id", F.col("pattern").alias("start"), "rest", F.explode(F.array_distinct("rest.item")).alias("item"))
-        # Starts are in order, so the first one of the item ends the earliest occurrence.
-        first = F.filter("rest", lambda s: s["item"] == F.col("item"))[0]["at"]
-        grown = items.withColumn("_at", first).select(
-            "host_id",
-            "start",
-            F.concat_ws(">", F.nullif("start", F.lit("")), "item").alias("pattern"),
-            F.filter("rest", lambda s: s["at"] > F.col("_at")).alias("rest"),
-        ).checkpoint()
-        by_host = grown.groupBy("start", "pattern", "host_id").agg(F.count("*").alias("n"))
+        items = grown.join(starts, ["host_day", "left"]).select("host_day", F.col("pattern").alias("start"), F.inline("starts"))
+        pattern = F.concat_ws(">", F.nullif("start", F.lit("")), "item")
+        grown = items.select("host_day", "start", pattern.alias("pattern"), "left").checkpoint()
+        by_host = grown.groupBy("start", "pattern", "host_day.host_id").agg(F.count("*").alias("n"))
         counts = by_host.groupBy("start", "pattern").agg(F.sum("n").alias("host_days"), F.count("*").alias("hosts"))
         frequent = counts.where((F.col("host_days") >= least) & (F.col("hosts") >= FEWEST_HOSTS)).checkpoint()
         levels.append(frequent)

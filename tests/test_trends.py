@@ -47,6 +47,13 @@ def test_precursors_equal_a_plain_count(spark):
     assert any(p.count(">") > 1 for p, *_ in expected)
 
 
+def test_a_day_with_many_runs_is_not_held_in_one_row(spark):
+    always = {"hadoop_path": "x", "jps": "1 NameNode", "hdfs_ls": "", "java_version": "x", "flume_path": "x", "kafka_path": "x"}
+    runs = [(1, i / 10, always | {"sqoop_path": None if i % 2 else "x"}) for i in range(201)]
+    found = trends._starts_from(fleet_of(spark, runs)).orderBy("left").collect()
+    assert [(r.left, [tuple(s) for s in r.starts]) for r in found] == [(n, [("sqoop", n - 1)]) for n in range(1, 101)]
+
+
 def test_shifts_equal_a_count_of_all_pairs(spark):
     rng = random.Random(9)
     series = {
