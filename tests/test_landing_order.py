@@ -116,3 +116,12 @@ def test_repeats_are_told_apart_without_shuffling_texts(spark):
     found = delivery.duplicate_deliveries(Fleet(probes, table(spark, "check_runs", []), table(spark, "hosts", [])))
     assert [(r.probe_rows, r.probe_distinct, r.header_rows) for r in found.collect()] == [(5, 3, 0)]
     assert "sha2(cast(output" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_late_probe_rows_are_left_out_without_moving_texts(spark):
+    received = {("hadoop_path", 1): 0, ("java_version", 1): 11, ("hadoop_path", 2): 0, ("java_version", 2): 10}
+    rows = [{"run_id": r, "probe": p, "exit_code": 0, "output": "x", "started_ts": MIDNIGHT, "received_ts": minutes(n)} for (p, r), n in received.items()]
+    store = FleetStore(spark, fresh_dir(spark, "late-rows"), table(spark, "hosts", []))
+    fold = store.fleet_for(store.land_probes(table(spark, "probe_results", rows)), dt.timedelta(minutes=10)).probe_fold
+    assert {(r.run_id, r.hadoop_found, r.java_ok) for r in fold.collect()} == {(1, True, False), (2, True, True)}
+    assert "Join" not in fold._jdf.queryExecution().optimizedPlan().toString()
